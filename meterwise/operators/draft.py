@@ -1,0 +1,119 @@
+"""Reports on raw trips: per-trip rates, voided trips and the top ten by distance.
+
+These reports read the trips as received, with no cleaning. A trip is
+*billable* when it is not voided and moved. The mean per-trip rate of a
+set of billable trips is the sum of each trip's amount per mile divided
+by the number of trips (a NULL amount adds nothing but still counts),
+and the year's benchmark is the same formula over every billable trip.
+Each report is one grouped pass; per-month and per-vendor questions are
+group keys and window partitions, never loops.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from meterwise.functions.columns import exact_sum, ratio
+from meterwise.operators.cleaning import filter_billable
+from meterwise.schema import VENDOR_MONTH, VOIDED
+
+TOP_N = 10
+
+
+def _mean_trip_rate() -> Column:
+    return F.try_divide(F.sum(ratio("total_amount", "trip_distance")), F.count(F.lit(1)))
+
+
+def mean_trip_rate(trips: DataFrame) -> DataFrame:
+    """Per vendor-month with a billable trip: mean of per-trip amount per mile."""
+    return filter_billable(trips).groupBy(*VENDOR_MONTH).agg(_mean_trip_rate().alias("mean_trip_rate"))
+
+
+def overall_trip_rate(trips: DataFrame) -> DataFrame:
+    """One row: the mean per-trip rate over every billable trip of the period, weighted by trip."""
+    return filter_billable(trips).agg(_mean_trip_rate().alias("overall_trip_rate"))
+
+
+def vendor_months_above_rate(trips: DataFrame, benchmark: DataFrame | None = None) -> DataFrame:
+    """Vendor-months whose mean per-trip rate is at or above the benchmark rate (inclusive).
+
+    The benchmark is the overall rate of ``benchmark`` (by default the same
+    trips), computed once as a scalar subquery.
+    """
+    bench = overall_trip_rate(trips if benchmark is None else benchmark).scalar()
+    return mean_trip_rate(trips).where(F.col("mean_trip_rate") >= bench)
+
+
+def void_counts(trips: DataFrame) -> DataFrame:
+    """Per vendor-month: voided (payment type 6) and non-voided trips; a NULL type is in neither."""
+    return trips.groupBy(*VENDOR_MONTH).agg(
+        F.count(F.when(F.col("payment_type") == VOIDED, 1)).alias("voided"),
+        F.count(F.when(F.col("payment_type") != VOIDED, 1)).alias("non_voided"),
+    )
+
+
+def void_ratio_above_avg(trips: DataFrame, benchmark: DataFrame | None = None) -> DataFrame:
+    """Voided-to-non-voided odds of the vendor-months at or above the benchmark rate.
+
+    Both sides are vendor-month aggregates; they meet in a join of two small
+    tables. A NULL vendor drops out at the join. Zero ratios are kept.
+    """
+    qualifying = vendor_months_above_rate(trips, benchmark).select(*VENDOR_MONTH)
+    return (
+        void_counts(trips)
+        .join(qualifying, VENDOR_MONTH, "left_semi")
+        .withColumn("void_ratio", ratio(F.col("voided").cast("double"), F.col("non_voided").cast("double")))
+    )
+
+
+def vendor_month_distance(trips: DataFrame) -> DataFrame:
+    """Per vendor-month: exact total distance over all rows, negative and voided included."""
+    return trips.groupBy(*VENDOR_MONTH).agg(exact_sum("trip_distance").alias("total_distance"))
+
+
+def top_vendors_by_distance(trips: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` vendors with the largest total distance in each month, with their rank.
+
+    NULL totals rank last; ties go to the lower vendor id, NULL first. The
+    window runs over vendor-month totals only, and Spark keeps at most ``n``
+    rows per month before the final sort.
+    """
+    w = Window.partitionBy("month").orderBy(
+        F.col("total_distance").desc_nulls_last(), F.col("vendor_id").asc_nulls_first()
+    )
+    return (
+        vendor_month_distance(trips)
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= n)
+        .withColumn("rank", F.col("rank").cast("long"))
+    )
+
+
+def mean_fare_per_trip(trips: DataFrame) -> DataFrame:
+    """Per vendor-month with a billable trip: exact sum of amounts over the billable row count."""
+    return (
+        filter_billable(trips)
+        .groupBy(*VENDOR_MONTH)
+        .agg(F.try_divide(exact_sum("total_amount"), F.count(F.lit(1))).alias("mean_fare"))
+    )
+
+
+def top_vendors_mean_fare(trips: DataFrame, n: int = TOP_N, ranking_trips: DataFrame | None = None) -> DataFrame:
+    """Mean fare per billable trip for each month's ``n`` furthest-driving vendors.
+
+    The top vendors are ranked on ``ranking_trips`` (by default the same
+    trips). A top vendor without a billable trip gives no row; a NULL vendor
+    drops out at the join.
+    """
+    top = top_vendors_by_distance(trips if ranking_trips is None else ranking_trips, n).select(*VENDOR_MONTH)
+    return mean_fare_per_trip(trips).join(top, VENDOR_MONTH, "left_semi")
+
+
+def top_vendor_months_count(trips: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per vendor ever in a month's top ``n`` by distance: months in the top and best rank."""
+    return (
+        top_vendors_by_distance(trips, n)
+        .groupBy("vendor_id")
+        .agg(F.count(F.lit(1)).alias("months_in_top"), F.min("rank").alias("best_rank"))
+    )
