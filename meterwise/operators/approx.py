@@ -64,3 +64,9 @@ def estimate_top_pickup_zones(trips: DataFrame, share: float = 0.01) -> DataFram
         .where(F.col("pu_location_id").isNotNull() & (F.col("trips_estimate") >= F.col("total") * F.lit(share)))
         .select("pu_location_id", "trips_estimate")
     )
+
+
+# Plain-SQL statement of the heavy-hitter report, whose counts are exact.
+ESTIMATE_TOP_PICKUP_ZONES_SQL = """SELECT CAST(PULocationID AS BIGINT) AS pu_location_id, COUNT(*) AS trips_estimate
+FROM taxi_trips WHERE PULocationID IS NOT NULL GROUP BY 1
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM taxi_trips)"""

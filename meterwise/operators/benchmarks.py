@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE, cancelled_above_select, epm_cte
 from meterwise.operators.cleaning import filter_cancelled
 from meterwise.operators.earnings import earnings_per_mile
 from meterwise.operators.joins import join_small_side
@@ -82,3 +83,19 @@ def cancelled_trips_above_avg(trips: DataFrame) -> DataFrame:
     """
     vendors = vendors_above_avg(trips).select("vendor_id")
     return cancelled_counts(trips).join(vendors, "vendor_id", "left_semi").select(*VENDOR_MONTH, "cancelled_trips")
+
+
+# Plain-SQL statements of the same results over the delivered trip table.
+_WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}, {epm_cte('clean', 'clean_epm')}"
+_BENCH = (
+    "SELECT vendor_id, AVG(earnings_per_mile) AS annual_avg, "
+    "(SELECT AVG(earnings_per_mile) FROM clean_epm) AS overall_avg FROM clean_epm GROUP BY vendor_id"
+)
+OVERALL_AVG_EARNINGS_SQL = f"{_WITH} SELECT AVG(earnings_per_mile) AS overall_avg FROM clean_epm"
+VENDOR_ANNUAL_AVG_SQL = f"{_WITH} SELECT vendor_id, AVG(earnings_per_mile) AS annual_avg FROM clean_epm GROUP BY vendor_id"
+ATTACH_OVERALL_AVG_SQL = f"{_WITH} {_BENCH}"
+VENDORS_ABOVE_AVG_SQL = f"{_WITH} SELECT * FROM ({_BENCH}) b WHERE annual_avg > overall_avg"
+TRIPS_OF_ABOVE_AVG_VENDORS_SQL = f"""{_WITH}
+SELECT {TRIP_COLS}, total_amount FROM clean
+WHERE vendor_id IN (SELECT vendor_id FROM ({_BENCH}) b WHERE annual_avg > overall_avg AND vendor_id IS NOT NULL)"""
+CANCELLED_TRIPS_ABOVE_AVG_SQL = f"{_WITH} {cancelled_above_select('clean')}"

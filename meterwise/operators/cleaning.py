@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE
 from meterwise.schema import NO_CHARGE, VALID_PAYMENT_RANGE, VOIDED
 
 # Names of the cleaning rules, in the order they are applied.
@@ -127,3 +128,23 @@ def tag_cleaning_outcome(trips: DataFrame, column: str = "outcome") -> DataFrame
     return trips.withColumn(
         "total_amount", F.when(rule.isNull(), amount_no_charge_zeroed()).otherwise(F.col("total_amount"))
     ).withColumn(column, F.coalesce(rule, F.lit("kept")))
+
+
+# Plain-SQL statements of the same results over the delivered trip table.
+_T = f"WITH {TRIPS_CTE}"
+_C = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
+_ALL = f"{TRIP_COLS}, total_amount"
+FILTER_VALID_PAYMENT_SQL = f"{_T} SELECT {_ALL} FROM trips WHERE payment_type BETWEEN 1 AND 6"
+ZERO_NO_CHARGE_SQL = (
+    f"{_T} SELECT {TRIP_COLS}, CASE WHEN payment_type = 3 THEN 0.0 ELSE total_amount END AS total_amount FROM trips"
+)
+FILTER_TIME_ORDER_SQL = f"{_T} SELECT {_ALL} FROM trips WHERE pickup_ts <= dropoff_ts"
+FILTER_NONNEG_AMOUNT_SQL = f"{_T} SELECT {_ALL} FROM trips WHERE total_amount >= 0"
+FILTER_NONNEG_DISTANCE_SQL = f"{_T} SELECT {_ALL} FROM trips WHERE trip_distance >= 0"
+FILTER_BILLABLE_SQL = f"{_T} SELECT {_ALL} FROM trips WHERE payment_type <> 6 AND trip_distance > 0"
+CLEAN_TRIPS_SQL = f"{_C} SELECT {_ALL} FROM clean"
+FILTER_MOVING_SQL = f"{_C} SELECT {_ALL} FROM clean WHERE trip_distance > 0"
+FILTER_CANCELLED_SQL = (
+    f"{_C} SELECT {_ALL} FROM clean "
+    "WHERE pickup_ts = dropoff_ts AND trip_distance = 0 AND pu_location_id = do_location_id"
+)

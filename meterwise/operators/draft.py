@@ -15,6 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import exact_sum, ratio
+from meterwise.functions.sql_text import (
+    TRIPS_CTE,
+    billable_rate_select,
+    top_mean_fare_select,
+    top_vendors_select,
+    void_ratio_select,
+    xsum,
+)
 from meterwise.operators.cleaning import filter_billable
 from meterwise.schema import VENDOR_MONTH, VOIDED
 
@@ -117,3 +125,29 @@ def top_vendor_months_count(trips: DataFrame, n: int = TOP_N) -> DataFrame:
         .groupBy("vendor_id")
         .agg(F.count(F.lit(1)).alias("months_in_top"), F.min("rank").alias("best_rank"))
     )
+
+
+# Plain-SQL statements of the same results over the delivered trip table.
+_WITH = f"WITH {TRIPS_CTE}"
+MEAN_TRIP_RATE_SQL = f"{_WITH} {billable_rate_select('trips', True)}"
+OVERALL_TRIP_RATE_SQL = f"{_WITH} {billable_rate_select('trips', False)}"
+VOID_COUNTS_SQL = f"""{_WITH}
+SELECT vendor_id, month, COUNT(*) FILTER (WHERE payment_type = 6) AS voided,
+       COUNT(*) FILTER (WHERE payment_type <> 6) AS non_voided
+FROM trips GROUP BY vendor_id, month"""
+VENDOR_MONTHS_ABOVE_RATE_SQL = (
+    f"{_WITH} SELECT * FROM ({billable_rate_select('trips', True)}) r "
+    f"WHERE mean_trip_rate >= ({billable_rate_select('trips', False)})"
+)
+VOID_RATIO_ABOVE_AVG_SQL = f"{_WITH} {void_ratio_select('trips')}"
+VENDOR_MONTH_DISTANCE_SQL = (
+    f"{_WITH} SELECT vendor_id, month, {xsum('trip_distance')} AS total_distance FROM trips GROUP BY vendor_id, month"
+)
+TOP_VENDORS_BY_DISTANCE_SQL = f"{_WITH} {top_vendors_select('trips')}"
+MEAN_FARE_PER_TRIP_SQL = f"""{_WITH}
+SELECT vendor_id, month, {xsum('total_amount')} / COUNT(*) AS mean_fare
+FROM trips WHERE payment_type <> 6 AND trip_distance > 0 GROUP BY vendor_id, month"""
+TOP_VENDORS_MEAN_FARE_SQL = f"{_WITH} {top_mean_fare_select('trips')}"
+TOP_VENDOR_MONTHS_COUNT_SQL = f"""{_WITH}
+SELECT vendor_id, COUNT(*) AS months_in_top, MIN(rank) AS best_rank
+FROM ({top_vendors_select('trips')}) t GROUP BY vendor_id"""

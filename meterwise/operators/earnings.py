@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, exact_sum, ratio
+from meterwise.functions.sql_text import CLEAN_CTE, TRIPS_CTE, epm_cte, ranking_select, xdec, xsum
 from meterwise.operators.cleaning import filter_moving
 from meterwise.schema import VENDOR_MONTH
 
@@ -97,3 +98,30 @@ def cumulative_vendor_earnings(trips: DataFrame) -> DataFrame:
         F.sum("e").over(w).cast("double").alias("ytd_earnings"),
         F.sum("d").over(w).cast("double").alias("ytd_distance"),
     )
+
+
+# Plain-SQL statements of the same results over the delivered trip table.
+_WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
+VENDOR_MONTH_TOTALS_SQL = (
+    f"{_WITH} SELECT vendor_id, month, {xsum('total_amount')} AS earnings, {xsum('trip_distance')} AS total_distance "
+    "FROM clean GROUP BY vendor_id, month"
+)
+EARNINGS_PER_MILE_SQL = f"{_WITH}, {epm_cte('clean')} SELECT * FROM epm"
+EARNINGS_REPORT_SQL = (
+    f"{_WITH}, {epm_cte('clean')} SELECT vendor_id, month, earnings_per_mile FROM epm "
+    "ORDER BY vendor_id ASC NULLS FIRST, month ASC"
+)
+REPORT_PREVIEW_SQL = f"{EARNINGS_REPORT_SQL} LIMIT {PREVIEW_ROWS}"
+MONTHLY_EARNINGS_RANKING_SQL = f"{_WITH} {ranking_select('clean')} ORDER BY month, rank"
+EARNINGS_MONTH_OVER_MONTH_SQL = f"""{_WITH}, {epm_cte('clean')}
+SELECT vendor_id, month, earnings_per_mile,
+       LAG(month) OVER w AS prev_month,
+       LAG(earnings_per_mile) OVER w AS prev_earnings_per_mile,
+       earnings_per_mile - LAG(earnings_per_mile) OVER w AS change
+FROM epm WINDOW w AS (PARTITION BY vendor_id ORDER BY month)"""
+CUMULATIVE_VENDOR_EARNINGS_SQL = f"""{_WITH}
+SELECT vendor_id, month, CAST(e AS DOUBLE) AS earnings,
+       CAST(SUM(e) OVER w AS DOUBLE) AS ytd_earnings, CAST(SUM(d) OVER w AS DOUBLE) AS ytd_distance
+FROM (SELECT vendor_id, month, SUM({xdec('total_amount')}) AS e, SUM({xdec('trip_distance')}) AS d
+      FROM clean GROUP BY vendor_id, month) m
+WINDOW w AS (PARTITION BY vendor_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import amount_net_of_fee
+from meterwise.functions.sql_text import CLEAN_CTE, FEE_CTE, SURCHARGE_CTE, TRIP_COLS, TRIPS_CTE
 from meterwise.schema import CARD
 
 DEFAULT_RATE = 0.02
@@ -34,3 +35,8 @@ def apply_card_surcharge(trips: DataFrame, rate: float = DEFAULT_RATE) -> DataFr
             F.col("total_amount")
         ),
     )
+
+
+# Plain-SQL statements of the same results over the delivered trip table (rate 2%).
+APPLY_CARD_FEE_SQL = f"WITH {TRIPS_CTE}, {CLEAN_CTE}, {FEE_CTE} SELECT {TRIP_COLS}, total_amount FROM fee"
+APPLY_CARD_SURCHARGE_SQL = f"WITH {TRIPS_CTE}, {SURCHARGE_CTE} SELECT {TRIP_COLS}, total_amount FROM sur"

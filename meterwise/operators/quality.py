@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, exact_sum, normalised_flag, year_month_label
+from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE, xdec, xsum
 from meterwise.operators.cleaning import amount_no_charge_zeroed, valid_payment
 from meterwise.schema import FARE_COMPONENTS, FILE_MONTH, TRIP_COLUMNS, TRIP_YEAR
 
@@ -118,3 +119,41 @@ def hourly_trip_profile(trips: DataFrame) -> DataFrame:
         exact_sum("total_amount").alias("earnings"),
         F.try_divide(exact_sum("trip_distance"), F.count("trip_distance")).alias("mean_distance"),
     )
+
+
+# Plain-SQL statements of the same results over the delivered trip table.
+_WITH = f"WITH {TRIPS_CTE}"
+LATE_TRIP_RECORDS_SQL = f"""{_WITH}
+SELECT month, strftime(pickup_ts, '%Y-%m') AS pickup_month, COUNT(*) AS trips
+FROM trips
+WHERE pickup_ts IS NOT NULL AND NOT (year(pickup_ts) = {TRIP_YEAR} AND month(pickup_ts) = month)
+GROUP BY 1, 2"""
+_COMPONENT_SUM = " + ".join(f"COALESCE({xdec(c)}, 0)" for c in FARE_COMPONENTS)
+FARE_TOTAL_MISMATCH_SQL = f"""SELECT CAST(file_month AS INTEGER) AS month, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE total_amount IS NOT NULL
+                          AND ABS({xdec('total_amount')} - ({_COMPONENT_SUM})) > {MISMATCH_TOLERANCE}) AS mismatched,
+       COUNT(*) FILTER (WHERE total_amount IS NULL) AS null_total
+FROM taxi_trips GROUP BY 1"""
+_RULE_TESTS = {
+    "payment_invalid": "NOT COALESCE(payment_type BETWEEN 1 AND 6, FALSE)",
+    "time_order": "NOT COALESCE(dropoff_ts >= pickup_ts, FALSE)",
+    "amount_negative": "NOT COALESCE((CASE WHEN payment_type = 3 THEN 0.0 ELSE total_amount END) >= 0, FALSE)",
+    "distance_negative": "NOT COALESCE(trip_distance >= 0, FALSE)",
+    "pickup_outside_month": f"NOT COALESCE(year(pickup_ts) = {TRIP_YEAR} AND month(pickup_ts) = month, FALSE)",
+    "vendor_missing": "vendor_id IS NULL",
+}
+VALIDATE_TRIP_RECORDS_SQL = f"{_WITH} " + " UNION ALL ".join(
+    f"SELECT month, '{rule}' AS rule, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {test}) AS violations "
+    "FROM trips GROUP BY month"
+    for rule, test in _RULE_TESTS.items()
+)
+REMOVE_REPEATED_TRIP_RECORDS_SQL = f"""{_WITH}
+SELECT {TRIP_COLS}, total_amount, COUNT(*) AS copies FROM trips GROUP BY ALL"""
+STORE_FORWARD_FLAG_PROFILE_SQL = """SELECT CAST(VendorID AS BIGINT) AS vendor_id,
+       CASE WHEN upper(trim(store_and_fwd_flag)) IN ('Y', 'N') THEN upper(trim(store_and_fwd_flag)) END AS flag,
+       COUNT(*) AS trips
+FROM taxi_trips GROUP BY 1, 2"""
+HOURLY_TRIP_PROFILE_SQL = f"""{_WITH}, {CLEAN_CTE}
+SELECT month, CAST(hour(pickup_ts) AS INTEGER) AS hour, COUNT(*) AS trips, {xsum('total_amount')} AS earnings,
+       {xsum('trip_distance')} / NULLIF(COUNT(trip_distance), 0) AS mean_distance
+FROM clean GROUP BY 1, 2"""

@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import CENTS, EXACT, fee_factor, ratio
+from meterwise.functions.sql_text import (
+    CLEAN_CTE,
+    FEE_CTE,
+    SURCHARGE_CTE,
+    TRIPS_CTE,
+    billable_rate_select,
+    cancelled_above_select,
+    epm_cte,
+    ranking_select,
+    top_mean_fare_select,
+    void_ratio_select,
+    xsum,
+)
 from meterwise.operators.benchmarks import cancelled_trips_above_avg
 from meterwise.operators.cleaning import filter_moving
 from meterwise.operators.draft import mean_trip_rate, overall_trip_rate, top_vendors_mean_fare, void_ratio_above_avg
@@ -94,3 +107,32 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
         .withColumn("above", F.col("annual_avg") > F.col("overall_avg"))
         .select("rate", "vendor_id", "annual_avg", "overall_avg", "above")
     )
+
+
+# Plain-SQL statements of the same results over the delivered trip table (rate 2%).
+_FEE = f"WITH {TRIPS_CTE}, {CLEAN_CTE}, {FEE_CTE}"
+_SUR = f"WITH {TRIPS_CTE}, {SURCHARGE_CTE}"
+FEE_EARNINGS_REPORT_SQL = (
+    f"{_FEE}, {epm_cte('fee')} SELECT vendor_id, month, earnings_per_mile FROM epm "
+    "ORDER BY vendor_id ASC NULLS FIRST, month ASC"
+)
+FEE_CANCELLED_TRIPS_SQL = f"{_FEE}, {epm_cte('fee', 'fee_epm')} {cancelled_above_select('fee')}"
+FEE_MONTHLY_RANKING_SQL = f"{_FEE} {ranking_select('fee')} ORDER BY month, rank"
+SURCHARGE_MEAN_TRIP_RATE_SQL = f"{_SUR} {billable_rate_select('sur', True)}"
+SURCHARGE_OVERALL_TRIP_RATE_SQL = f"{_SUR} {billable_rate_select('sur', False)}"
+SURCHARGE_VOID_RATIO_SQL = f"{_SUR} {void_ratio_select('sur')}"
+SURCHARGE_TOP_MEAN_FARE_SQL = f"{_SUR} {top_mean_fare_select('sur')}"
+_RATES = ", ".join(f"({r})" for r in SWEEP_RATES)
+CARD_FEE_SWEEP_SQL = f"""WITH {TRIPS_CTE}, {CLEAN_CTE},
+rates(rate) AS (VALUES {_RATES}),
+vm AS (
+  SELECT r.rate, c.vendor_id, c.month,
+         CAST(SUM(CASE WHEN c.payment_type = 1
+                       THEN ROUND(CAST(c.total_amount AS DECIMAL(18,2)) * (1 - CAST(r.rate AS DECIMAL(4,3))), 2)
+                       ELSE CAST(c.total_amount AS DECIMAL(18,2)) END) AS DOUBLE)
+           / NULLIF({xsum('c.trip_distance')}, 0) AS epm
+  FROM clean c, rates r WHERE c.trip_distance > 0 GROUP BY r.rate, c.vendor_id, c.month)
+SELECT CAST(v.rate AS DOUBLE) AS rate, v.vendor_id, AVG(v.epm) AS annual_avg, o.overall_avg,
+       AVG(v.epm) > o.overall_avg AS above
+FROM vm v JOIN (SELECT rate, AVG(epm) AS overall_avg FROM vm GROUP BY rate) o ON o.rate = v.rate
+GROUP BY v.rate, v.vendor_id, o.overall_avg"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, ratio
+from meterwise.functions.sql_text import CLEAN_CTE, TRIPS_CTE, xsum
 from meterwise.operators.cleaning import filter_moving, is_cancelled
 
 TOP_ROUTES = 10
@@ -116,3 +117,41 @@ def vendor_zone_coverage(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
     )
 
+
+
+# Plain-SQL statements of the same results over the delivered tables.
+_WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
+EARNINGS_PER_MILE_BY_BOROUGH_SQL = f"""{_WITH}
+SELECT z.borough, c.month, COUNT(*) AS trips, {xsum('c.total_amount')} AS earnings,
+       {xsum('c.total_amount')} / NULLIF({xsum('c.trip_distance')}, 0) AS earnings_per_mile
+FROM clean c LEFT JOIN taxi_zones z ON c.pu_location_id = z.location_id
+WHERE c.trip_distance > 0 GROUP BY z.borough, c.month"""
+PAYMENT_MIX_BY_MONTH_SQL = f"""WITH {TRIPS_CTE}
+SELECT n.month, n.payment_type, p.description, n.trips,
+       CAST(n.trips AS DOUBLE) / SUM(n.trips) OVER (PARTITION BY n.month) AS share
+FROM (SELECT month, payment_type, COUNT(*) AS trips FROM trips GROUP BY month, payment_type) n
+LEFT JOIN payment_codes p ON p.payment_type = n.payment_type"""
+CANCELLED_TRIPS_BY_ZONE_SQL = f"""{_WITH}
+SELECT c.pu_location_id, z.zone, z.borough, c.cancelled_trips,
+       CAST(c.cancelled_trips AS DOUBLE) / c.clean_trips AS share
+FROM (SELECT pu_location_id,
+             COUNT(*) FILTER (WHERE pickup_ts = dropoff_ts AND trip_distance = 0
+                                    AND pu_location_id = do_location_id) AS cancelled_trips,
+             COUNT(*) AS clean_trips
+      FROM clean GROUP BY pu_location_id) c
+LEFT JOIN taxi_zones z ON z.location_id = c.pu_location_id
+WHERE c.cancelled_trips > 0"""
+TOP_ROUTES_BY_MONTH_SQL = f"""{_WITH}
+SELECT r.month, r.rank, r.pu_location_id, r.do_location_id, pz.zone AS pu_zone, dz.zone AS do_zone, r.trips
+FROM (SELECT month, pu_location_id, do_location_id, trips,
+             CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY trips DESC, pu_location_id, do_location_id)
+                  AS BIGINT) AS rank
+      FROM (SELECT month, pu_location_id, do_location_id, COUNT(*) AS trips FROM clean
+            WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+            GROUP BY month, pu_location_id, do_location_id) p) r
+LEFT JOIN taxi_zones pz ON pz.location_id = r.pu_location_id
+LEFT JOIN taxi_zones dz ON dz.location_id = r.do_location_id
+WHERE r.rank <= {TOP_ROUTES}"""
+VENDOR_ZONE_COVERAGE_SQL = f"""{_WITH}
+SELECT vendor_id, month, COUNT(DISTINCT pu_location_id) AS zones, COUNT(*) AS trips
+FROM clean GROUP BY vendor_id, month"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from meterwise.functions.sql_text import TRIP_COLS, TRIPS_CTE
 from meterwise.schema import COLUMN_TYPES, FILE_MONTH, SOURCE_COLUMNS, TRIP_COLUMNS
 
 YEAR_MONTHS = tuple(range(1, 13))
@@ -190,3 +191,18 @@ def period_row_counts(spark: SparkSession, trips: DataFrame, prefix: str = "trip
         F.lit(None).cast("int").alias("month"), "rows"
     )
     return per_month.unionByName(year)
+
+
+# Plain-SQL statements of the same results over the delivered trip table.
+_TRIP_SELECT = f"{TRIP_COLS}, total_amount"
+UNION_MONTHS_SQL = f"WITH {TRIPS_CTE} SELECT {_TRIP_SELECT} FROM trips"
+LOAD_MONTHLY_TRIP_FILES_SQL = UNION_MONTHS_SQL
+SCAN_MONTHLY_FILES_SQL = (
+    f"WITH {TRIPS_CTE} SELECT vendor_id, pickup_ts, dropoff_ts, trip_distance, pu_location_id, do_location_id, "
+    "payment_type, total_amount, month AS source_month FROM trips"
+)
+PERIOD_ROW_COUNTS_SQL = f"""WITH {TRIPS_CTE}
+SELECT CAST(m.range AS INTEGER) AS month, COUNT(t.month) AS rows
+FROM range(1, 13) m LEFT JOIN trips t ON t.month = m.range GROUP BY m.range
+UNION ALL
+SELECT CAST(NULL AS INTEGER) AS month, COUNT(*) AS rows FROM trips"""
