@@ -4,60 +4,75 @@ The overall benchmark is the unweighted mean of all vendor-month
 earnings-per-mile ratios; a vendor's annual average is the unweighted
 mean of its own monthly ratios. A vendor is *above average* when its
 annual average is strictly greater than the benchmark, decided once for
-the year. The benchmark is a one-row aggregate used as a scalar subquery,
-so it is computed once and inlined; it never travels through Python.
+the year.
+
+All of it comes from one pass over the trips: one grouped aggregate per
+vendor-month carries the moving trips' sums (and, for the cancellation
+report, the count of cancelled trips). The two means are window
+averages over those vendor-month rows: per vendor for the annual mean,
+over all rows for the benchmark. Only vendor-month rows (a few per
+vendor and month, however many trips there are) reach the windows, and
+no value travels through Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.functions.columns import EXACT, ratio
 from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE, cancelled_above_select, epm_cte
-from meterwise.operators.cleaning import filter_cancelled
+from meterwise.operators.cleaning import is_cancelled
 from meterwise.operators.earnings import earnings_per_mile
 from meterwise.operators.joins import join_small_side
 from meterwise.schema import VENDOR_MONTH
 
+def _all_rows() -> Window:
+    return Window.partitionBy()
 
-def overall_avg_from(earnings: DataFrame) -> DataFrame:
-    """One row: ``overall_avg``, the mean of all vendor-month ratios of an earnings table."""
-    return earnings.agg(F.avg("earnings_per_mile").alias("overall_avg"))
 
+def _moving_sum(c: str) -> Column:
+    return F.sum(F.when(F.col("trip_distance") > 0, F.col(c).try_cast(EXACT)))
 
-def annual_avg_from(earnings: DataFrame) -> DataFrame:
-    """Per vendor: ``annual_avg``, the mean of its monthly ratios."""
-    return earnings.groupBy("vendor_id").agg(F.avg("earnings_per_mile").alias("annual_avg"))
 
+def vendor_month_benchmark(trips: DataFrame) -> DataFrame:
+    """Per vendor-month: earnings_per_mile of moving trips, the vendor's annual_avg, the overall_avg,
+    and cancelled_trips, all from one grouped pass over the trips.
 
-def benchmark_from(earnings: DataFrame) -> DataFrame:
-    """Per vendor: annual_avg with the overall benchmark beside it."""
-    overall = overall_avg_from(earnings).scalar()
-    return annual_avg_from(earnings).withColumn("overall_avg", overall)
-
-
-def above_avg_from(earnings: DataFrame) -> DataFrame:
-    return benchmark_from(earnings).where(F.col("annual_avg") > F.col("overall_avg"))
+    A vendor-month with no moving trip has a NULL ratio, which neither mean counts.
+    """
+    vm = trips.groupBy(*VENDOR_MONTH).agg(
+        _moving_sum("total_amount").cast("double").alias("e"),
+        _moving_sum("trip_distance").cast("double").alias("d"),
+        F.count(F.when(is_cancelled(), 1)).alias("cancelled_trips"),
+    )
+    epm = vm.select(*VENDOR_MONTH, "cancelled_trips", ratio("e", "d").alias("earnings_per_mile"))
+    return epm.withColumn("annual_avg", F.avg("earnings_per_mile").over(Window.partitionBy("vendor_id"))).withColumn(
+        "overall_avg", F.avg("earnings_per_mile").over(_all_rows())
+    )
 
 
 def overall_avg_earnings(trips: DataFrame) -> DataFrame:
     """One row: the unweighted mean of all vendor-month earnings-per-mile ratios (NULL if none)."""
-    return overall_avg_from(earnings_per_mile(trips))
+    return earnings_per_mile(trips).agg(F.avg("earnings_per_mile").alias("overall_avg"))
 
 
 def vendor_annual_avg(trips: DataFrame) -> DataFrame:
     """Per vendor (NULL included): the unweighted mean of its monthly ratios."""
-    return annual_avg_from(earnings_per_mile(trips))
+    return earnings_per_mile(trips).groupBy("vendor_id").agg(F.avg("earnings_per_mile").alias("annual_avg"))
 
 
 def attach_overall_avg(trips: DataFrame) -> DataFrame:
-    """Per vendor: annual_avg and the overall benchmark."""
-    return benchmark_from(earnings_per_mile(trips))
+    """Per vendor with a moving trip: annual_avg and the overall benchmark."""
+    epm = earnings_per_mile(trips).withColumn("overall_avg", F.avg("earnings_per_mile").over(_all_rows()))
+    return epm.groupBy("vendor_id").agg(
+        F.avg("earnings_per_mile").alias("annual_avg"), F.first("overall_avg").alias("overall_avg")
+    )
 
 
 def vendors_above_avg(trips: DataFrame) -> DataFrame:
     """Vendors whose annual average is strictly above the benchmark (NULL vendor included if it is)."""
-    return above_avg_from(earnings_per_mile(trips))
+    return attach_overall_avg(trips).where(F.col("annual_avg") > F.col("overall_avg"))
 
 
 def trips_of_above_avg_vendors(trips: DataFrame) -> DataFrame:
@@ -70,19 +85,21 @@ def trips_of_above_avg_vendors(trips: DataFrame) -> DataFrame:
     return join_small_side(trips, vendors, "vendor_id", "left_semi")
 
 
-def cancelled_counts(trips: DataFrame) -> DataFrame:
-    """Per vendor-month with a cancelled trip: ``cancelled_trips`` (repeats counted)."""
-    return filter_cancelled(trips).groupBy(*VENDOR_MONTH).agg(F.count(F.lit(1)).alias("cancelled_trips"))
-
-
 def cancelled_trips_above_avg(trips: DataFrame) -> DataFrame:
-    """Cancelled trips per vendor-month of the vendors above the benchmark.
+    """Cancelled trips per vendor-month of the non-NULL vendors above the benchmark.
 
-    Cancellations are counted per vendor-month first and only the counts meet
-    the vendor list, so no trip is shuffled by vendor.
+    One pass: cancellations are counted in the same vendor-month aggregate
+    that yields the benchmark, so no trip is joined or shuffled by vendor.
     """
-    vendors = vendors_above_avg(trips).select("vendor_id")
-    return cancelled_counts(trips).join(vendors, "vendor_id", "left_semi").select(*VENDOR_MONTH, "cancelled_trips")
+    return (
+        vendor_month_benchmark(trips)
+        .where(
+            F.col("vendor_id").isNotNull()
+            & (F.col("cancelled_trips") > 0)
+            & (F.col("annual_avg") > F.col("overall_avg"))
+        )
+        .select(*VENDOR_MONTH, "cancelled_trips")
+    )
 
 
 # Plain-SQL statements of the same results over the delivered trip table.
