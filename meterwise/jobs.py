@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.operators import approx, benchmarks, cleaning, draft, earnings, pricing, quality, scenarios, zones
+from meterwise.operators import approx, benchmarks, cleaning, raw_reports, earnings, pricing, quality, scenarios, zones
 from meterwise.plans import reports, tables
 from meterwise.plans.workspace import run_folder
 from meterwise.sources import trips as sources
@@ -179,43 +179,43 @@ def cancelled_trips_above_avg(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def mean_trip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.mean_trip_rate(raw_trips(spark, tables_dir))
+    return raw_reports.mean_trip_rate(raw_trips(spark, tables_dir))
 
 
 def overall_trip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.overall_trip_rate(raw_trips(spark, tables_dir))
+    return raw_reports.overall_trip_rate(raw_trips(spark, tables_dir))
 
 
 def void_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.void_counts(raw_trips(spark, tables_dir))
+    return raw_reports.void_counts(raw_trips(spark, tables_dir))
 
 
 def vendor_months_above_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.vendor_months_above_rate(raw_trips(spark, tables_dir))
+    return raw_reports.vendor_months_above_rate(raw_trips(spark, tables_dir))
 
 
 def void_ratio_above_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.void_ratio_above_avg(raw_trips(spark, tables_dir))
+    return raw_reports.void_ratio_above_avg(raw_trips(spark, tables_dir))
 
 
 def vendor_month_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.vendor_month_distance(raw_trips(spark, tables_dir))
+    return raw_reports.vendor_month_distance(raw_trips(spark, tables_dir))
 
 
 def mean_fare_per_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.mean_fare_per_trip(raw_trips(spark, tables_dir))
+    return raw_reports.mean_fare_per_trip(raw_trips(spark, tables_dir))
 
 
 def top_vendors_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.top_vendors_by_distance(raw_trips(spark, tables_dir))
+    return raw_reports.top_vendors_by_distance(raw_trips(spark, tables_dir))
 
 
 def top_vendors_mean_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.top_vendors_mean_fare(raw_trips(spark, tables_dir))
+    return raw_reports.top_vendors_mean_fare(raw_trips(spark, tables_dir))
 
 
 def top_vendor_months_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draft.top_vendor_months_count(raw_trips(spark, tables_dir))
+    return raw_reports.top_vendor_months_count(raw_trips(spark, tables_dir))
 
 
 # What-if reports --------------------------------------------------------------------------

@@ -29,7 +29,7 @@ from meterwise.functions.sql_text import (
 )
 from meterwise.operators.benchmarks import cancelled_trips_above_avg
 from meterwise.operators.cleaning import filter_moving
-from meterwise.operators.draft import mean_trip_rate, overall_trip_rate, top_vendors_mean_fare, void_ratio_above_avg
+from meterwise.operators.raw_reports import mean_trip_rate, overall_trip_rate, top_vendors_mean_fare, void_ratio_above_avg
 from meterwise.operators.earnings import earnings_report, monthly_earnings_ranking
 from meterwise.operators.pricing import DEFAULT_RATE, apply_card_fee, apply_card_surcharge
 from meterwise.schema import CARD, VENDOR_MONTH

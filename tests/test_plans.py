@@ -1,7 +1,7 @@
 """Physical plans: pushdown, pruning, no Python in the hot path, no pair-producing joins."""
 
 from meterwise import jobs
-from meterwise.operators import benchmarks, cleaning, draft, earnings
+from meterwise.operators import benchmarks, cleaning, raw_reports, earnings
 
 
 def plan_of(df) -> str:
@@ -48,7 +48,7 @@ def test_building_a_report_starts_no_job(spark, data_dir):
     sc.setJobGroup("build-only", "building without running")
     try:
         earnings.monthly_earnings_ranking(cleaning.clean_trips(raw))
-        draft.void_ratio_above_avg(raw)
+        raw_reports.void_ratio_above_avg(raw)
         benchmarks.cancelled_trips_above_avg(cleaning.clean_trips(raw))
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)

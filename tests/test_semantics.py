@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterwise.operators import benchmarks, cleaning, draft, earnings, pricing, quality
+from meterwise.operators import benchmarks, cleaning, raw_reports, earnings, pricing, quality
 
 from .trip_rows import GOLDEN, at, trip, trips_df
 
@@ -109,11 +109,11 @@ def test_rate_benchmark_is_inclusive_and_null_amounts_count(spark):
         trip(3, 1, at(0), at(1), 2.0, 1, 2, 2, None),  # NULL amount: counts, adds nothing
     ]
     t = trips_df(spark, rows)
-    rate = as_dict(draft.mean_trip_rate(t))
+    rate = as_dict(raw_reports.mean_trip_rate(t))
     assert rate[(3, 1)]["mean_trip_rate"] is None
-    overall = draft.overall_trip_rate(t).collect()[0][0]
+    overall = raw_reports.overall_trip_rate(t).collect()[0][0]
     assert overall == pytest.approx(4.0 / 3.0)
-    ratio = as_dict(draft.void_ratio_above_avg(t))
+    ratio = as_dict(raw_reports.void_ratio_above_avg(t))
     assert set(ratio) == {(1, 1), (2, 1)}
     assert ratio[(2, 1)]["void_ratio"] == 1.0
     assert ratio[(1, 1)]["void_ratio"] == 0.0
@@ -121,7 +121,7 @@ def test_rate_benchmark_is_inclusive_and_null_amounts_count(spark):
 
 def test_top_vendors_has_at_most_n_per_month(spark):
     rows = [trip(v, 1 + v % 2, at(0), at(1), float(v), 1, 2, 2, 1.0) for v in range(1, 30)]
-    top = draft.top_vendors_by_distance(trips_df(spark, rows), n=3).collect()
+    top = raw_reports.top_vendors_by_distance(trips_df(spark, rows), n=3).collect()
     for m in (1, 2):
         ranks = sorted(r.rank for r in top if r.month == m)
         assert ranks == [1, 2, 3]
