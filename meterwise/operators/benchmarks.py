@@ -8,7 +8,8 @@ the year.
 
 All of it comes from one pass over the trips: one grouped aggregate per
 vendor-month carries the moving trips' sums (and, for the cancellation
-report, the count of cancelled trips). The two means are window
+report, the count of cancelled trips; for what-if runs, the same sums
+under card fees). The two means are window
 averages over those vendor-month rows: per vendor for the annual mean,
 over all rows for the benchmark. Only vendor-month rows (a few per
 vendor and month, however many trips there are) reach the windows, and
@@ -17,7 +18,9 @@ no value travels through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, ratio
@@ -25,30 +28,58 @@ from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE, cancel
 from meterwise.operators.cleaning import is_cancelled
 from meterwise.operators.earnings import earnings_per_mile
 from meterwise.operators.joins import join_small_side
+from meterwise.operators.pricing import card_fee_amount
 from meterwise.schema import VENDOR_MONTH
 
 def _all_rows() -> Window:
     return Window.partitionBy()
 
 
-def _moving_sum(c: str) -> Column:
-    return F.sum(F.when(F.col("trip_distance") > 0, F.col(c).try_cast(EXACT)))
+def earnings_sums(trips: DataFrame, fees: Mapping[str, float] | None = None) -> DataFrame:
+    """Per vendor-month, in one grouped pass: exact sums of amount and distance over moving trips
+    (``moving_earnings``, ``moving_distance``) and over all trips (``earnings``, ``total_distance``),
+    and ``cancelled_trips``. For each ``prefix -> rate`` of ``fees`` the two amount sums are repeated
+    with card trips net of that fee (``{prefix}moving_earnings``, ``{prefix}earnings``).
+    """
+    moving = F.col("trip_distance") > 0
+    amounts = {"": F.col("total_amount")}
+    for prefix, rate in (fees or {}).items():
+        amounts[prefix] = card_fee_amount(rate)
+    sums = []
+    for prefix, amount in amounts.items():
+        exact = amount.try_cast(EXACT)
+        sums.append(F.sum(F.when(moving, exact)).cast("double").alias(f"{prefix}moving_earnings"))
+        sums.append(F.sum(exact).cast("double").alias(f"{prefix}earnings"))
+    return trips.groupBy(*VENDOR_MONTH).agg(
+        *sums,
+        F.sum(F.when(moving, F.col("trip_distance").try_cast(EXACT))).cast("double").alias("moving_distance"),
+        F.sum(F.col("trip_distance").try_cast(EXACT)).cast("double").alias("total_distance"),
+        F.count(F.when(is_cancelled(), 1)).alias("cancelled_trips"),
+    )
 
 
-def vendor_month_benchmark(trips: DataFrame) -> DataFrame:
-    """Per vendor-month: earnings_per_mile of moving trips, the vendor's annual_avg, the overall_avg,
-    and cancelled_trips, all from one grouped pass over the trips.
+def benchmark_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
+    """Vendor-month rows of ``earnings_sums`` with earnings_per_mile (moving trips), the vendor's
+    annual_avg and the overall_avg, as window averages over the vendor-month rows.
 
     A vendor-month with no moving trip has a NULL ratio, which neither mean counts.
     """
-    vm = trips.groupBy(*VENDOR_MONTH).agg(
-        _moving_sum("total_amount").cast("double").alias("e"),
-        _moving_sum("trip_distance").cast("double").alias("d"),
-        F.count(F.when(is_cancelled(), 1)).alias("cancelled_trips"),
-    )
-    epm = vm.select(*VENDOR_MONTH, "cancelled_trips", ratio("e", "d").alias("earnings_per_mile"))
-    return epm.withColumn("annual_avg", F.avg("earnings_per_mile").over(Window.partitionBy("vendor_id"))).withColumn(
-        "overall_avg", F.avg("earnings_per_mile").over(_all_rows())
+    epm = sums.withColumn("earnings_per_mile", ratio(f"{prefix}moving_earnings", "moving_distance"))
+    return epm.withColumn(
+        "annual_avg", F.avg("earnings_per_mile").over(Window.partitionBy("vendor_id"))
+    ).withColumn("overall_avg", F.avg("earnings_per_mile").over(_all_rows()))
+
+
+def cancelled_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
+    """Cancelled trips per vendor-month of non-NULL vendors above the benchmark, from ``earnings_sums``."""
+    return (
+        benchmark_from_sums(sums, prefix)
+        .where(
+            F.col("vendor_id").isNotNull()
+            & (F.col("cancelled_trips") > 0)
+            & (F.col("annual_avg") > F.col("overall_avg"))
+        )
+        .select(*VENDOR_MONTH, "cancelled_trips")
     )
 
 
@@ -91,15 +122,7 @@ def cancelled_trips_above_avg(trips: DataFrame) -> DataFrame:
     One pass: cancellations are counted in the same vendor-month aggregate
     that yields the benchmark, so no trip is joined or shuffled by vendor.
     """
-    return (
-        vendor_month_benchmark(trips)
-        .where(
-            F.col("vendor_id").isNotNull()
-            & (F.col("cancelled_trips") > 0)
-            & (F.col("annual_avg") > F.col("overall_avg"))
-        )
-        .select(*VENDOR_MONTH, "cancelled_trips")
-    )
+    return cancelled_from_sums(earnings_sums(trips))
 
 
 # Plain-SQL statements of the same results over the delivered trip table.

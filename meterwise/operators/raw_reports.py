@@ -11,10 +11,12 @@ group keys and window partitions, never loops.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import exact_sum, ratio
+from meterwise.functions.columns import EXACT, exact_sum, ratio
 from meterwise.functions.sql_text import (
     TRIPS_CTE,
     billable_rate_select,
@@ -23,7 +25,8 @@ from meterwise.functions.sql_text import (
     void_ratio_select,
     xsum,
 )
-from meterwise.operators.cleaning import filter_billable
+from meterwise.operators.cleaning import filter_billable, is_billable
+from meterwise.operators.pricing import card_surcharge_amount
 from meterwise.schema import VENDOR_MONTH, VOIDED
 
 TOP_N = 10
@@ -43,13 +46,83 @@ def overall_trip_rate(trips: DataFrame) -> DataFrame:
     return filter_billable(trips).agg(_mean_trip_rate().alias("overall_trip_rate"))
 
 
+def vendor_month_sums(trips: DataFrame, surcharges: Mapping[str, float] | None = None) -> DataFrame:
+    """Everything the raw-trip reports need, per vendor-month, in one grouped pass.
+
+    Columns: ``billable`` (billable trips), ``rate_sum`` (sum of their amount
+    per mile), ``fare_sum`` (exact sum of their amounts), ``total_distance``
+    (exact, over all rows), ``voided`` and ``non_voided``. For each
+    ``prefix -> rate`` of ``surcharges``, ``{prefix}rate_sum`` and
+    ``{prefix}fare_sum`` repeat the sums with card trips surcharged.
+    """
+    billable = is_billable()
+    amounts = {"": F.col("total_amount")}
+    for prefix, rate in (surcharges or {}).items():
+        amounts[prefix] = card_surcharge_amount(rate)
+    sums = []
+    for prefix, amount in amounts.items():
+        sums.append(F.sum(F.when(billable, F.try_divide(amount, F.col("trip_distance")))).alias(f"{prefix}rate_sum"))
+        sums.append(F.sum(F.when(billable, amount.try_cast(EXACT))).alias(f"{prefix}fare_sum"))
+    return trips.groupBy(*VENDOR_MONTH).agg(
+        F.count(F.when(billable, 1)).alias("billable"),
+        *sums,
+        exact_sum("trip_distance").alias("total_distance"),
+        F.count(F.when(F.col("payment_type") == VOIDED, 1)).alias("voided"),
+        F.count(F.when(F.col("payment_type") != VOIDED, 1)).alias("non_voided"),
+    )
+
+
+def above_rate_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
+    """Vendor-months at or above the period's rate, from ``vendor_month_sums``.
+
+    The period's rate is the sum of all per-trip rates over all billable trips,
+    taken as window sums over the vendor-month rows; no trip is read again.
+    """
+    all_rows = Window.partitionBy()
+    bench = F.sum(f"{prefix}rate_sum").over(all_rows) / F.sum("billable").over(all_rows)
+    return (
+        sums.withColumn("mean_trip_rate", F.try_divide(F.col(f"{prefix}rate_sum"), F.col("billable")))
+        .withColumn("benchmark_rate", bench)
+        .where((F.col("billable") > 0) & (F.col("mean_trip_rate") >= F.col("benchmark_rate")))
+    )
+
+
+def void_ratio_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
+    """Void odds of qualifying vendor-months with a non-NULL vendor, from ``vendor_month_sums``."""
+    return (
+        above_rate_from_sums(sums, prefix)
+        .where(F.col("vendor_id").isNotNull())
+        .select(
+            *VENDOR_MONTH,
+            "voided",
+            "non_voided",
+            ratio(F.col("voided").cast("double"), F.col("non_voided").cast("double")).alias("void_ratio"),
+        )
+    )
+
+
+def top_mean_fare_from_sums(sums: DataFrame, prefix: str = "", n: int = TOP_N) -> DataFrame:
+    """Mean fare per billable trip of each month's ``n`` furthest-driving vendors, from ``vendor_month_sums``."""
+    return (
+        _ranked_by_distance(sums, n)
+        .where(F.col("vendor_id").isNotNull() & (F.col("billable") > 0))
+        .select(
+            *VENDOR_MONTH,
+            F.try_divide(F.col(f"{prefix}fare_sum").cast("double"), F.col("billable")).alias("mean_fare"),
+        )
+    )
+
+
 def vendor_months_above_rate(trips: DataFrame, benchmark: DataFrame | None = None) -> DataFrame:
     """Vendor-months whose mean per-trip rate is at or above the benchmark rate (inclusive).
 
-    The benchmark is the overall rate of ``benchmark`` (by default the same
-    trips), computed once as a scalar subquery.
+    The benchmark is the overall rate of ``benchmark``, by default the same
+    trips, in which case one grouped pass answers it; another benchmark set is
+    a scalar subquery over that set.
     """
-    bench = overall_trip_rate(trips if benchmark is None else benchmark).scalar()
+    if benchmark is None:
+        return above_rate_from_sums(vendor_month_sums(trips)).select(*VENDOR_MONTH, "mean_trip_rate")
+    bench = overall_trip_rate(benchmark).scalar()
     return mean_trip_rate(trips).where(F.col("mean_trip_rate") >= bench)
 
 
@@ -64,9 +137,11 @@ def void_counts(trips: DataFrame) -> DataFrame:
 def void_ratio_above_avg(trips: DataFrame, benchmark: DataFrame | None = None) -> DataFrame:
     """Voided-to-non-voided odds of the vendor-months at or above the benchmark rate.
 
-    Both sides are vendor-month aggregates; they meet in a join of two small
-    tables. A NULL vendor drops out at the join. Zero ratios are kept.
+    With the default benchmark, the counts, the rates and the benchmark all come
+    from one grouped pass. A NULL vendor is left out. Zero ratios are kept.
     """
+    if benchmark is None:
+        return void_ratio_from_sums(vendor_month_sums(trips))
     qualifying = vendor_months_above_rate(trips, benchmark).select(*VENDOR_MONTH)
     return (
         void_counts(trips)
@@ -80,6 +155,15 @@ def vendor_month_distance(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*VENDOR_MONTH).agg(exact_sum("trip_distance").alias("total_distance"))
 
 
+def _ranked_by_distance(vm: DataFrame, n: int) -> DataFrame:
+    w = Window.partitionBy("month").orderBy(
+        F.col("total_distance").desc_nulls_last(), F.col("vendor_id").asc_nulls_first()
+    )
+    return vm.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).withColumn(
+        "rank", F.col("rank").cast("long")
+    )
+
+
 def top_vendors_by_distance(trips: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` vendors with the largest total distance in each month, with their rank.
 
@@ -87,15 +171,7 @@ def top_vendors_by_distance(trips: DataFrame, n: int = TOP_N) -> DataFrame:
     window runs over vendor-month totals only, and Spark keeps at most ``n``
     rows per month before the final sort.
     """
-    w = Window.partitionBy("month").orderBy(
-        F.col("total_distance").desc_nulls_last(), F.col("vendor_id").asc_nulls_first()
-    )
-    return (
-        vendor_month_distance(trips)
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .withColumn("rank", F.col("rank").cast("long"))
-    )
+    return _ranked_by_distance(vendor_month_distance(trips), n)
 
 
 def mean_fare_per_trip(trips: DataFrame) -> DataFrame:
@@ -110,11 +186,13 @@ def mean_fare_per_trip(trips: DataFrame) -> DataFrame:
 def top_vendors_mean_fare(trips: DataFrame, n: int = TOP_N, ranking_trips: DataFrame | None = None) -> DataFrame:
     """Mean fare per billable trip for each month's ``n`` furthest-driving vendors.
 
-    The top vendors are ranked on ``ranking_trips`` (by default the same
-    trips). A top vendor without a billable trip gives no row; a NULL vendor
-    drops out at the join.
+    The top vendors are ranked on ``ranking_trips``, by default the same trips,
+    in which case one grouped pass answers it. A top vendor without a billable
+    trip gives no row; a NULL vendor is left out.
     """
-    top = top_vendors_by_distance(trips if ranking_trips is None else ranking_trips, n).select(*VENDOR_MONTH)
+    if ranking_trips is None:
+        return top_mean_fare_from_sums(vendor_month_sums(trips), n=n)
+    top = top_vendors_by_distance(ranking_trips, n).select(*VENDOR_MONTH)
     return mean_fare_per_trip(trips).join(top, VENDOR_MONTH, "left_semi")
 
 

@@ -1,20 +1,21 @@
 """Whole report runs: every report of a family, each written as its own table.
 
-``final_report_run`` cleans the trips once, writes the cleaned table, and
-computes its three reports with and without the card fee from that
-table. ``draft_report_run`` computes the three raw-trip reports with and
-without the card surcharge. Each report is one Spark job written to its
-own folder; the run returns all of them stacked in one long table
+A run reads the trips once. ``final_report_run`` cleans them and
+aggregates them into one vendor-month table of exact sums (plain and net
+of the card fee); ``draft_report_run`` aggregates the raw trips into one
+vendor-month table of rate, fare, distance and void sums (plain and with
+the card surcharge). That table is written to the run's folder, and the
+six reports of the family are computed from it, each written as its own
+table. The run returns all of them stacked in one long table
 (report, vendor_id, month, value[, rank]) read back from what was written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.functions.columns import ratio
 from meterwise.functions.sql_text import (
     CLEAN_CTE,
     FEE_CTE,
@@ -27,12 +28,11 @@ from meterwise.functions.sql_text import (
     top_mean_fare_select,
     void_ratio_select,
 )
-from meterwise.operators.benchmarks import cancelled_trips_above_avg
+from meterwise.operators.benchmarks import cancelled_from_sums, earnings_sums
 from meterwise.operators.cleaning import clean_trips
-from meterwise.operators.raw_reports import mean_trip_rate, top_vendors_mean_fare, void_ratio_above_avg
-from meterwise.operators.earnings import earnings_per_mile, monthly_earnings_ranking
-from meterwise.operators.pricing import DEFAULT_RATE, apply_card_fee, apply_card_surcharge
-from meterwise.plans.tables import read_month_table, write_months
+from meterwise.operators.earnings import ranked_within_month
+from meterwise.operators.pricing import DEFAULT_RATE
+from meterwise.operators.raw_reports import top_mean_fare_from_sums, vendor_month_sums, void_ratio_from_sums
 from meterwise.schema import VENDOR_MONTH
 
 
@@ -57,53 +57,60 @@ def _write_each(spark: SparkSession, out_dir: str, reports: dict[str, DataFrame]
     return stacked
 
 
-def final_reports(clean: DataFrame, rate: float = DEFAULT_RATE) -> dict[str, DataFrame]:
-    """The six final reports of cleaned trips, in long form."""
-    fee = apply_card_fee(clean, rate)
-    builders: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-        "earnings_per_mile": (earnings_per_mile, "earnings_per_mile"),
-        "cancelled_trips": (cancelled_trips_above_avg, "cancelled_trips"),
-        "monthly_ranking": (monthly_earnings_ranking, "earnings_per_mile"),
-    }
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def final_reports(sums: DataFrame) -> dict[str, DataFrame]:
+    """The six final reports, in long form, from ``earnings_sums(clean, {"fee_": rate})``."""
     out = {}
-    for prefix, trips in (("", clean), ("fee_", fee)):
-        for name, (build, value) in builders.items():
-            out[prefix + name] = _long(prefix + name, build(trips), value, with_rank=True)
+    for prefix in ("", "fee_"):
+        epm = sums.where(F.col("moving_distance").isNotNull()).select(
+            *VENDOR_MONTH, ratio(f"{prefix}moving_earnings", "moving_distance").alias("value")
+        )
+        ranking = ranked_within_month(
+            sums.select(*VENDOR_MONTH, ratio(f"{prefix}earnings", "total_distance").alias("value")), "value"
+        )
+        out[f"{prefix}earnings_per_mile"] = _long(f"{prefix}earnings_per_mile", epm, "value", True)
+        out[f"{prefix}cancelled_trips"] = _long(
+            f"{prefix}cancelled_trips", cancelled_from_sums(sums, prefix), "cancelled_trips", True
+        )
+        out[f"{prefix}monthly_ranking"] = _long(f"{prefix}monthly_ranking", ranking, "value", True)
     return out
 
 
 def final_report_run(spark: SparkSession, trips: DataFrame, out_dir: str, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Clean once, then write the six final reports, each as its own table under ``out_dir``.
+    """Clean once, aggregate once, then write the six final reports, each as its own table under ``out_dir``.
 
     Columns: report, vendor_id, month, value, rank (NULL outside the ranking reports).
     """
-    clean_path = f"{out_dir}/clean_trips"
-    write_months(clean_trips(trips), clean_path)
-    clean = read_month_table(spark, clean_path)
-    return _write_each(spark, out_dir, final_reports(clean, rate))
-
-
-def draft_reports(trips: DataFrame, rate: float = DEFAULT_RATE) -> dict[str, DataFrame]:
-    """The six raw-trip reports, in long form."""
-    surcharged = apply_card_surcharge(trips, rate)
-    builders: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-        "mean_trip_rate": (mean_trip_rate, "mean_trip_rate"),
-        "void_ratio": (void_ratio_above_avg, "void_ratio"),
-        "top_mean_fare": (top_vendors_mean_fare, "mean_fare"),
-    }
+    sums = _written(spark, earnings_sums(clean_trips(trips), {"fee_": rate}), f"{out_dir}/vendor_month_sums")
+    return _write_each(spark, out_dir, final_reports(sums))
+
+
+def draft_reports(sums: DataFrame) -> dict[str, DataFrame]:
+    """The six raw-trip reports, in long form, from ``vendor_month_sums(trips, {"surcharge_": rate})``."""
     out = {}
-    for prefix, t in (("", trips), ("surcharge_", surcharged)):
-        for name, (build, value) in builders.items():
-            out[prefix + name] = _long(prefix + name, build(t), value, with_rank=False)
+    for prefix in ("", "surcharge_"):
+        rate = sums.where(F.col("billable") > 0).select(
+            *VENDOR_MONTH, F.try_divide(F.col(f"{prefix}rate_sum"), F.col("billable")).alias("value")
+        )
+        out[f"{prefix}mean_trip_rate"] = _long(f"{prefix}mean_trip_rate", rate, "value", False)
+        out[f"{prefix}void_ratio"] = _long(f"{prefix}void_ratio", void_ratio_from_sums(sums, prefix), "void_ratio", False)
+        out[f"{prefix}top_mean_fare"] = _long(
+            f"{prefix}top_mean_fare", top_mean_fare_from_sums(sums, prefix), "mean_fare", False
+        )
     return out
 
 
 def draft_report_run(spark: SparkSession, trips: DataFrame, out_dir: str, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Write the six raw-trip reports, each as its own table under ``out_dir``.
+    """Aggregate the raw trips once, then write the six raw-trip reports, each as its own table.
 
     Columns: report, vendor_id, month, value.
     """
-    return _write_each(spark, out_dir, draft_reports(trips, rate))
+    sums = _written(spark, vendor_month_sums(trips, {"surcharge_": rate}), f"{out_dir}/vendor_month_sums")
+    return _write_each(spark, out_dir, draft_reports(sums))
 
 
 def _long_sql(report: str, select: str, value: str, rank: str | None) -> str:
