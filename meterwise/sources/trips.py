@@ -179,18 +179,20 @@ def register_period_views(spark: SparkSession, trips: DataFrame, prefix: str = "
 def period_row_counts(spark: SparkSession, trips: DataFrame, prefix: str = "trips") -> DataFrame:
     """Register the period views and report their sizes: months 1..12 (0 if empty) and the year (month NULL).
 
-    The thirteen counts come from one grouped pass over the year view.
+    The thirteen counts come from one rollup over the year view, so the trips are read once.
     """
     register_period_views(spark, trips, prefix)
-    counts = spark.sql(f"SELECT month, count(*) AS rows FROM {prefix}_year GROUP BY month")
-    months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    per_month = months.join(counts, "month", "left").select(
-        "month", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    counts = spark.sql(
+        f"SELECT month, grouping(month) = 1 AS is_year, count(*) AS rows FROM {prefix}_year GROUP BY ROLLUP(month)"
     )
-    year = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).select(
-        F.lit(None).cast("int").alias("month"), "rows"
+    periods = spark.range(0, 13).select(
+        F.when(F.col("id") > 0, F.col("id")).cast("int").alias("month"), (F.col("id") == 0).alias("is_year")
     )
-    return per_month.unionByName(year)
+    p, c = periods.alias("p"), counts.alias("c")
+    joined = p.join(
+        c, F.col("p.month").eqNullSafe(F.col("c.month")) & (F.col("p.is_year") == F.col("c.is_year")), "left"
+    )
+    return joined.select(F.col("p.month").alias("month"), F.coalesce(F.col("c.rows"), F.lit(0)).cast("long").alias("rows"))
 
 
 # Plain-SQL statements of the same results over the delivered trip table.
