@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from meterwise.operators.cleaning import filter_moving
 
-# HyperLogLog++ relative standard deviation: two deviations stay within 5%.
-DISTINCT_RSD = 0.02
+# HyperLogLog++ relative standard deviation. Even two deviations (0.02) stay within 5%; 0.01 also
+# keeps the small per-vendor counts (tens of zones) within one zone of exact. The sketch is about 12 KB.
+DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/accuracy of n (0.1%, well inside 1%).
 QUANTILE_ACCURACY = 1000
 
