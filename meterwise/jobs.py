@@ -52,7 +52,8 @@ def scan_monthly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sources.union_months(sources.scan_delivered_months(raw_records(spark, tables_dir)))
+    frames = sources.scan_delivered_months(raw_records(spark, tables_dir), check_present=False)
+    return sources.union_months(frames)
 
 
 def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from meterwise.sources.trips import (
     register_period_views,
     scan_delivered_months,
     scan_monthly_files,
+    tag_source_month,
     trips_from_records,
     union_months,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "register_period_views",
     "scan_delivered_months",
     "scan_monthly_files",
+    "tag_source_month",
     "trips_from_records",
     "union_months",
 ]

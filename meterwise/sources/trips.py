@@ -64,8 +64,13 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return trips_from_records(spark.read.parquet(path))
 
 
+def tag_source_month(frame: DataFrame, month: int) -> DataFrame:
+    """Label every row with the month of the file that carried it, whatever its pick-up time."""
+    return frame.withColumn("source_month", F.lit(month).cast("int"))
+
+
 def _typed_month(frame: DataFrame, month: int, where: str) -> DataFrame:
-    return frame.select(*typed_columns(frame, where), F.lit(month).cast("int").alias("source_month"))
+    return tag_source_month(frame.select(*typed_columns(frame, where)), month)
 
 
 def scan_monthly_files(
