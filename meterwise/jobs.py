@@ -274,6 +274,14 @@ def top_routes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.top_routes_by_month(clean(spark, tables_dir), zones_table(spark, tables_dir))
 
 
+def borough_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zones.borough_cancellation_rate(clean(spark, tables_dir), zones_table(spark, tables_dir))
+
+
+def airport_trip_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zones.airport_trip_earnings(clean(spark, tables_dir), zones_table(spark, tables_dir))
+
+
 def vendor_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.vendor_zone_coverage(clean(spark, tables_dir))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, ratio
-from meterwise.functions.sql_text import CLEAN_CTE, TRIPS_CTE, xsum
+from meterwise.functions.sql_text import CLEAN_CTE, TRIPS_CTE, xdec, xsum
 from meterwise.operators.cleaning import filter_moving, is_cancelled
 
 TOP_ROUTES = 10
@@ -119,6 +119,63 @@ def vendor_zone_coverage(trips: DataFrame) -> DataFrame:
 
 
 
+def borough_cancellation_rate(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pick-up borough and month: clean trips, cancelled trips and the cancelled share.
+
+    Trips with a NULL or unknown pick-up zone fall under borough NULL. Counts are
+    taken per zone first and regrouped by borough after the lookup.
+    """
+    per_zone = trips.groupBy("month", "pu_location_id").agg(
+        F.count(F.lit(1)).alias("clean_trips"), F.count(F.when(is_cancelled(), 1)).alias("cancelled_trips")
+    )
+    lookup = zones.select(F.col("location_id").alias("pu_location_id"), "borough")
+    return (
+        per_zone.join(lookup, "pu_location_id", "left")
+        .groupBy("borough", "month")
+        .agg(F.sum("clean_trips").alias("clean_trips"), F.sum("cancelled_trips").alias("cancelled_trips"))
+        .withColumn("cancellation_rate", F.col("cancelled_trips") / F.col("clean_trips"))
+    )
+
+
+AIRPORT_SERVICE_ZONE = "Airports"
+
+
+def airport_trip_earnings(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per vendor-month of moving trips: earnings per mile of airport pick-ups against all other pick-ups.
+
+    Airport pick-ups are those in the Airports service zone. Exact sums are taken
+    per vendor, month and zone, and regrouped after the zone lookup; a side with
+    no trips has NULL values.
+    """
+    per_zone = filter_moving(trips).groupBy("vendor_id", "month", "pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").try_cast(EXACT)).alias("e"),
+        F.sum(F.col("trip_distance").try_cast(EXACT)).alias("d"),
+    )
+    lookup = zones.select(F.col("location_id").alias("pu_location_id"), "service_zone")
+    airport = F.coalesce(F.col("service_zone") == AIRPORT_SERVICE_ZONE, F.lit(False))
+    grouped = (
+        per_zone.join(lookup, "pu_location_id", "left")
+        .groupBy("vendor_id", "month")
+        .agg(
+            F.sum(F.when(airport, F.col("trips")).otherwise(0)).alias("airport_trips"),
+            F.sum(F.when(airport, F.col("e"))).cast("double").alias("ae"),
+            F.sum(F.when(airport, F.col("d"))).cast("double").alias("ad"),
+            F.sum(F.when(~airport, F.col("trips")).otherwise(0)).alias("other_trips"),
+            F.sum(F.when(~airport, F.col("e"))).cast("double").alias("oe"),
+            F.sum(F.when(~airport, F.col("d"))).cast("double").alias("od"),
+        )
+    )
+    return grouped.select(
+        "vendor_id",
+        "month",
+        "airport_trips",
+        ratio("ae", "ad").alias("airport_earnings_per_mile"),
+        "other_trips",
+        ratio("oe", "od").alias("other_earnings_per_mile"),
+    )
+
+
 # Plain-SQL statements of the same results over the delivered tables.
 _WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
 EARNINGS_PER_MILE_BY_BOROUGH_SQL = f"""{_WITH}
@@ -155,3 +212,25 @@ WHERE r.rank <= {TOP_ROUTES}"""
 VENDOR_ZONE_COVERAGE_SQL = f"""{_WITH}
 SELECT vendor_id, month, COUNT(DISTINCT pu_location_id) AS zones, COUNT(*) AS trips
 FROM clean GROUP BY vendor_id, month"""
+BOROUGH_CANCELLATION_RATE_SQL = f"""{_WITH}
+SELECT z.borough, c.month, COUNT(*) AS clean_trips,
+       COUNT(*) FILTER (WHERE c.pickup_ts = c.dropoff_ts AND c.trip_distance = 0
+                              AND c.pu_location_id = c.do_location_id) AS cancelled_trips,
+       CAST(COUNT(*) FILTER (WHERE c.pickup_ts = c.dropoff_ts AND c.trip_distance = 0
+                                   AND c.pu_location_id = c.do_location_id) AS DOUBLE) / COUNT(*) AS cancellation_rate
+FROM clean c LEFT JOIN taxi_zones z ON z.location_id = c.pu_location_id
+GROUP BY z.borough, c.month"""
+_AIRPORT = f"COALESCE(z.service_zone = '{AIRPORT_SERVICE_ZONE}', FALSE)"
+AIRPORT_TRIP_EARNINGS_SQL = f"""{_WITH}
+SELECT c.vendor_id, c.month,
+       COUNT(*) FILTER (WHERE {_AIRPORT}) AS airport_trips,
+       CAST(SUM({xdec('c.total_amount')}) FILTER (WHERE {_AIRPORT}) AS DOUBLE)
+         / NULLIF(CAST(SUM({xdec('c.trip_distance')}) FILTER (WHERE {_AIRPORT}) AS DOUBLE), 0)
+         AS airport_earnings_per_mile,
+       COUNT(*) FILTER (WHERE NOT {_AIRPORT}) AS other_trips,
+       CAST(SUM({xdec('c.total_amount')}) FILTER (WHERE NOT {_AIRPORT}) AS DOUBLE)
+         / NULLIF(CAST(SUM({xdec('c.trip_distance')}) FILTER (WHERE NOT {_AIRPORT}) AS DOUBLE), 0)
+         AS other_earnings_per_mile
+FROM clean c LEFT JOIN taxi_zones z ON z.location_id = c.pu_location_id
+WHERE c.trip_distance > 0
+GROUP BY c.vendor_id, c.month"""
