@@ -305,7 +305,7 @@ def store_forward_flag_profile(spark: SparkSession, tables_dir: str) -> DataFram
 def validate_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report, written as a table and read back."""
     path = f"{run_folder(spark, 'quality')}/trip_record_quality"
-    quality.validate_trip_records(raw_trips(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    quality.validate_trip_records(raw_trips(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

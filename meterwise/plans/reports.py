@@ -8,6 +8,8 @@ the card surcharge). That table is written to the run's folder, and the
 six reports of the family are computed from it, each written as its own
 table. The run returns all of them stacked in one long table
 (report, vendor_id, month, value[, rank]) read back from what was written.
+Report tables are written to new paths only: an existing path is an error,
+never overwritten.
 """
 
 from __future__ import annotations
@@ -51,14 +53,14 @@ def _write_each(spark: SparkSession, out_dir: str, reports: dict[str, DataFrame]
     stacked = None
     for name, df in reports.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         back = spark.read.parquet(path)
         stacked = back if stacked is None else stacked.unionByName(back)
     return stacked
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
