@@ -53,3 +53,40 @@ def test_building_a_report_starts_no_job(spark, data_dir):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert list(sc.statusTracker().getJobIdsForGroup("build-only")) == []
+
+
+RAW_ROW_JOBS = ("scan_monthly_files", "union_months", "load_monthly_trip_files", "clean_trip_table")
+
+
+def shuffles_of_raw_rows(plan: str) -> list[str]:
+    """Exchanges whose input reaches a file scan without an aggregate, window or limit in between."""
+    lines = plan.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line and "Exchange rangepartitioning" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1 :]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            if any(k in below for k in ("HashAggregate", "SortAggregate", "Window", "Limit")):
+                break
+            if "FileScan" in below or "Scan parquet" in below:
+                bad.append(line.strip())
+                break
+    return bad
+
+
+def test_no_report_shuffles_raw_trip_rows(spark, data_dir):
+    """Every shuffle carries partial aggregates or aggregated rows, never raw trips, so a hot key costs
+    one partial row per task."""
+    for name in dir(jobs):
+        fn = getattr(jobs, name)
+        if not callable(fn) or name.startswith("_") or name in RAW_ROW_JOBS:
+            continue
+        if fn.__module__ != jobs.__name__ or name in ("table_path", "raw_records", "raw_trips", "clean", "zones_table"):
+            continue
+        if name in ("final_report_run", "draft_report_run", "validate_trip_records", "trips_of_above_avg_vendors"):
+            continue
+        plan = plan_of(fn(spark, f"{data_dir}/sf0.001"))
+        assert shuffles_of_raw_rows(plan) == [], name
