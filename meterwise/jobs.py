@@ -254,6 +254,14 @@ def card_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.card_fee_sweep(clean(spark, tables_dir))
 
 
+def fee_break_even_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scenarios.fee_break_even_rate(clean(spark, tables_dir))
+
+
+def vendor_rank_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return earnings.vendor_rank_stability(clean(spark, tables_dir))
+
+
 # Zones, payments, quality -----------------------------------------------------------------
 
 

@@ -65,10 +65,15 @@ def monthly_earnings_ranking(trips: DataFrame) -> DataFrame:
     A vendor-month whose distance sums to 0 has a NULL ratio and ranks last.
     No limit; ordered by month, then rank.
     """
+    return monthly_ranking_rows(trips).orderBy("month", "rank")
+
+
+def monthly_ranking_rows(trips: DataFrame) -> DataFrame:
+    """The rows of the monthly ranking, unordered (for further windows or joins)."""
     vm = vendor_month_totals(trips).select(
         *VENDOR_MONTH, ratio("earnings", "total_distance").alias("earnings_per_mile")
     )
-    return ranked_within_month(vm, "earnings_per_mile").orderBy("month", "rank")
+    return ranked_within_month(vm, "earnings_per_mile")
 
 
 def earnings_month_over_month(trips: DataFrame) -> DataFrame:
@@ -100,6 +105,20 @@ def cumulative_vendor_earnings(trips: DataFrame) -> DataFrame:
     )
 
 
+def vendor_rank_stability(trips: DataFrame) -> DataFrame:
+    """Per vendor-month of the monthly ranking: its rank, its rank in its previous ranked month, and the
+    places gained (positive) or lost since then. The window runs over ranking rows only."""
+    ranking = monthly_ranking_rows(trips)
+    w = Window.partitionBy("vendor_id").orderBy("month")
+    return ranking.select(
+        *VENDOR_MONTH,
+        "rank",
+        F.lag("month").over(w).alias("prev_month"),
+        F.lag("rank").over(w).alias("prev_rank"),
+        (F.lag("rank").over(w) - F.col("rank")).alias("places_gained"),
+    )
+
+
 # Plain-SQL statements of the same results over the delivered trip table.
 _WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
 VENDOR_MONTH_TOTALS_SQL = (
@@ -125,3 +144,7 @@ SELECT vendor_id, month, CAST(e AS DOUBLE) AS earnings,
 FROM (SELECT vendor_id, month, SUM({xdec('total_amount')}) AS e, SUM({xdec('trip_distance')}) AS d
       FROM clean GROUP BY vendor_id, month) m
 WINDOW w AS (PARTITION BY vendor_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+VENDOR_RANK_STABILITY_SQL = f"""{_WITH}
+SELECT vendor_id, month, rank, LAG(month) OVER w AS prev_month, LAG(rank) OVER w AS prev_rank,
+       LAG(rank) OVER w - rank AS places_gained
+FROM ({ranking_select('clean')}) r WINDOW w AS (PARTITION BY vendor_id ORDER BY month)"""

@@ -109,6 +109,26 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
     )
 
 
+# Fee rates searched for each vendor's break-even: 0% to 10% in steps of half a percent.
+BREAK_EVEN_RATES = tuple(round(i * 0.005, 3) for i in range(21))
+
+
+def fee_break_even_rate(trips: DataFrame, rates: Sequence[float] = BREAK_EVEN_RATES) -> DataFrame:
+    """Per vendor: the smallest card-fee rate of the grid at which it is no longer above the benchmark.
+
+    ``break_even_rate`` is 0.0 for a vendor that is not above the benchmark
+    even without a fee, and NULL for one that stays above at every rate of the
+    grid; ``above_without_fee`` tells the two apart from the rest. The whole grid
+    comes from the one-pass sweep.
+    """
+    sweep = card_fee_sweep(trips, rates)
+    first = min(rates)
+    return sweep.groupBy("vendor_id").agg(
+        F.min(F.when(~F.col("above"), F.col("rate"))).alias("break_even_rate"),
+        F.max(F.when(F.col("rate") == F.lit(float(first)), F.col("above"))).alias("above_without_fee"),
+    )
+
+
 # Plain-SQL statements of the same results over the delivered trip table (rate 2%).
 _FEE = f"WITH {TRIPS_CTE}, {CLEAN_CTE}, {FEE_CTE}"
 _SUR = f"WITH {TRIPS_CTE}, {SURCHARGE_CTE}"
@@ -122,9 +142,11 @@ SURCHARGE_MEAN_TRIP_RATE_SQL = f"{_SUR} {billable_rate_select('sur', True)}"
 SURCHARGE_OVERALL_TRIP_RATE_SQL = f"{_SUR} {billable_rate_select('sur', False)}"
 SURCHARGE_VOID_RATIO_SQL = f"{_SUR} {void_ratio_select('sur')}"
 SURCHARGE_TOP_MEAN_FARE_SQL = f"{_SUR} {top_mean_fare_select('sur')}"
-_RATES = ", ".join(f"({r})" for r in SWEEP_RATES)
-CARD_FEE_SWEEP_SQL = f"""WITH {TRIPS_CTE}, {CLEAN_CTE},
-rates(rate) AS (VALUES {_RATES}),
+def card_fee_sweep_sql(rates: Sequence[float]) -> str:
+    """The fee sweep over ``rates`` as plain SQL."""
+    values = ", ".join(f"({r})" for r in rates)
+    return f"""WITH {TRIPS_CTE}, {CLEAN_CTE},
+rates(rate) AS (VALUES {values}),
 vm AS (
   SELECT r.rate, c.vendor_id, c.month,
          CAST(SUM(CASE WHEN c.payment_type = 1
@@ -136,3 +158,9 @@ SELECT CAST(v.rate AS DOUBLE) AS rate, v.vendor_id, AVG(v.epm) AS annual_avg, o.
        AVG(v.epm) > o.overall_avg AS above
 FROM vm v JOIN (SELECT rate, AVG(epm) AS overall_avg FROM vm GROUP BY rate) o ON o.rate = v.rate
 GROUP BY v.rate, v.vendor_id, o.overall_avg"""
+
+
+CARD_FEE_SWEEP_SQL = card_fee_sweep_sql(SWEEP_RATES)
+FEE_BREAK_EVEN_RATE_SQL = f"""SELECT vendor_id, MIN(rate) FILTER (WHERE NOT above) AS break_even_rate,
+       BOOL_OR(above) FILTER (WHERE rate = {float(min(BREAK_EVEN_RATES))}) AS above_without_fee
+FROM ({card_fee_sweep_sql(BREAK_EVEN_RATES)}) s GROUP BY vendor_id"""
