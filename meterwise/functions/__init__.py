@@ -1,8 +1,8 @@
 """Column expressions used across the reports."""
 
 from meterwise.functions.columns import (
-    CENTS,
     EXACT,
+    PRICE,
     amount_net_of_fee,
     exact_sum,
     fee_factor,
@@ -13,8 +13,8 @@ from meterwise.functions.columns import (
 )
 
 __all__ = [
-    "CENTS",
     "EXACT",
+    "PRICE",
     "amount_net_of_fee",
     "exact_sum",
     "fee_factor",

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 # Money and miles carry at most two decimals in the trip files; repricing adds a few
 # more. Sums run over this exact type so they do not depend on row order.
 EXACT = T.DecimalType(24, 6)
-# A trip amount as an exact number of cents, for repricing.
-CENTS = T.DecimalType(18, 2)
+# A trip amount as an exact decimal, for repricing (wide enough for any amount the files carry).
+PRICE = T.DecimalType(20, 6)
 
 
 def col_of(c: str | Column) -> Column:
@@ -47,8 +47,8 @@ def surcharge_factor(rate: float) -> Column:
 
 
 def amount_net_of_fee(amount: str | Column, rate: float) -> Column:
-    """``round(amount * (1 - rate), 2)`` on the exact cent value, half away from zero."""
-    return F.round(col_of(amount).try_cast(CENTS) * fee_factor(rate), 2).cast(T.DoubleType())
+    """``round(amount * (1 - rate), 2)`` on the exact decimal amount, half away from zero."""
+    return F.round(col_of(amount).try_cast(PRICE) * fee_factor(rate), 2).cast(T.DoubleType())
 
 
 def normalised_flag(c: str | Column) -> Column:

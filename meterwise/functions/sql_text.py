@@ -44,7 +44,7 @@ CLEAN_CTE = f"""clean AS (
 FEE_CTE = f"""fee AS (
   SELECT {TRIP_COLS},
          CASE WHEN payment_type = 1
-              THEN CAST(ROUND(CAST(total_amount AS DECIMAL(18,2)) * CAST(0.98 AS DECIMAL(3,2)), 2) AS DOUBLE)
+              THEN CAST(ROUND(CAST(total_amount AS DECIMAL(20,6)) * CAST(0.98 AS DECIMAL(3,2)), 2) AS DOUBLE)
               ELSE total_amount END AS total_amount
   FROM clean)"""
 

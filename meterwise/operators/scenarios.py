@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import CENTS, EXACT, fee_factor, ratio
+from meterwise.functions.columns import EXACT, PRICE, fee_factor, ratio
 from meterwise.functions.sql_text import (
     CLEAN_CTE,
     FEE_CTE,
@@ -80,7 +80,7 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
     repriced sum for every rate is a column of the same aggregate. The
     per-rate vendor-month ratios are then unpivoted and averaged.
     """
-    amount = F.col("total_amount").try_cast(CENTS)
+    amount = F.col("total_amount").try_cast(PRICE)
     sums = [
         F.sum(
             F.when(F.col("payment_type") == CARD, F.round(amount * fee_factor(r), 2)).otherwise(amount).cast(EXACT)
@@ -150,8 +150,8 @@ rates(rate) AS (VALUES {values}),
 vm AS (
   SELECT r.rate, c.vendor_id, c.month,
          CAST(SUM(CASE WHEN c.payment_type = 1
-                       THEN ROUND(CAST(c.total_amount AS DECIMAL(18,2)) * (1 - CAST(r.rate AS DECIMAL(4,3))), 2)
-                       ELSE CAST(c.total_amount AS DECIMAL(18,2)) END) AS DOUBLE)
+                       THEN ROUND(CAST(c.total_amount AS DECIMAL(20,6)) * (1 - CAST(r.rate AS DECIMAL(4,3))), 2)
+                       ELSE CAST(c.total_amount AS DECIMAL(20,6)) END) AS DOUBLE)
            / NULLIF({xsum('c.trip_distance')}, 0) AS epm
   FROM clean c, rates r WHERE c.trip_distance > 0 GROUP BY r.rate, c.vendor_id, c.month)
 SELECT CAST(v.rate AS DOUBLE) AS rate, v.vendor_id, AVG(v.epm) AS annual_avg, o.overall_avg,
