@@ -6,10 +6,11 @@ shuffle, so a hot group costs one small sketch per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.operators.cleaning import filter_moving
+from meterwise.operators.joins import materialise
 
 # HyperLogLog++ relative standard deviation. Even two deviations (0.02) stay within 5%; 0.01 also
 # keeps the small per-vendor counts (tens of zones) within one zone of exact. The sketch is about 12 KB.
@@ -54,17 +55,15 @@ def estimate_top_pickup_zones(trips: DataFrame, share: float = 0.01) -> DataFram
     Zone ids come from a fixed set of a few hundred zones, so a grouped count
     with map-side partial aggregation already keeps at most one counter per
     zone in each task: memory is bounded by the zone set, not by the rows, and
-    the counts are exact (an estimate with zero error). The row total is the
-    sum of the per-zone counts (NULL zone included), taken over those few
-    hundred rows, so the trips are read once.
+    the counts are exact (an estimate with zero error). The per-zone counts
+    (NULL zone included) are materialised once; the row total is their sum,
+    a scalar subquery over that small table, so the trips are read once.
     """
-    per_zone = trips.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("trips_estimate"))
-    total = F.sum("trips_estimate").over(Window.partitionBy())
-    return (
-        per_zone.withColumn("total", total)
-        .where(F.col("pu_location_id").isNotNull() & (F.col("trips_estimate") >= F.col("total") * F.lit(share)))
-        .select("pu_location_id", "trips_estimate")
-    )
+    per_zone = materialise(trips.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("trips_estimate")))
+    total = per_zone.agg(F.sum("trips_estimate")).scalar()
+    return per_zone.where(
+        F.col("pu_location_id").isNotNull() & (F.col("trips_estimate") >= total * F.lit(share))
+    ).select("pu_location_id", "trips_estimate")
 
 
 # Plain-SQL statement of the heavy-hitter report, whose counts are exact.

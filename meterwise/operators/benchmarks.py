@@ -9,32 +9,28 @@ the year.
 All of it comes from one pass over the trips: one grouped aggregate per
 vendor-month carries the moving trips' sums (and, for the cancellation
 report, the count of cancelled trips; for what-if runs, the same sums
-under card fees). The two means are window
-averages over those vendor-month rows: per vendor for the annual mean,
-over all rows for the benchmark. Only vendor-month rows (a few per
-vendor and month, however many trips there are) reach the windows, and
-no value travels through Python.
+under card fees). That small table is materialised (written to the
+shared checkpoint folder, or by a report run as its own table) and the
+means are taken from it: the annual means grouped by vendor, the
+benchmark as a global aggregate inlined as a scalar subquery. No value
+travels through Python, and no task ever holds all vendor-months.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, ratio
 from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE, cancelled_above_select, epm_cte
 from meterwise.operators.cleaning import is_cancelled
 from meterwise.operators.earnings import earnings_per_mile
-from meterwise.operators.joins import join_small_side
+from meterwise.operators.joins import join_small_side, materialise
 from meterwise.operators.pricing import card_fee_amount
 from meterwise.schema import VENDOR_MONTH
 
-def _all_rows() -> Window:
-    return Window.partitionBy()
-
-
 def earnings_sums(trips: DataFrame, fees: Mapping[str, float] | None = None) -> DataFrame:
     """Per vendor-month, in one grouped pass: exact sums of amount and distance over moving trips
     (``moving_earnings``, ``moving_distance``) and over all trips (``earnings``, ``total_distance``),
@@ -58,27 +54,41 @@ def earnings_sums(trips: DataFrame, fees: Mapping[str, float] | None = None) ->
     )
 
 
-def benchmark_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
-    """Vendor-month rows of ``earnings_sums`` with earnings_per_mile (moving trips), the vendor's
-    annual_avg and the overall_avg, as window averages over the vendor-month rows.
+def _with_epm(sums: DataFrame, prefix: str) -> DataFrame:
+    return sums.withColumn("earnings_per_mile", ratio(f"{prefix}moving_earnings", "moving_distance"))
+
 
+def vendors_above_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
+    """Per vendor with a moving trip: annual_avg and overall_avg, from ``earnings_sums``.
+
+    The overall mean is a global aggregate (partial per task, so no task sees
+    all vendor-months) inlined as a scalar; the annual means are a grouped
+    aggregate by vendor. ``sums`` is read twice, so pass a materialised table.
     A vendor-month with no moving trip has a NULL ratio, which neither mean counts.
     """
-    epm = sums.withColumn("earnings_per_mile", ratio(f"{prefix}moving_earnings", "moving_distance"))
-    return epm.withColumn(
-        "annual_avg", F.avg("earnings_per_mile").over(Window.partitionBy("vendor_id"))
-    ).withColumn("overall_avg", F.avg("earnings_per_mile").over(_all_rows()))
+    epm = _with_epm(sums, prefix)
+    overall = epm.agg(F.avg("earnings_per_mile")).scalar()
+    return (
+        epm.groupBy("vendor_id")
+        .agg(F.avg("earnings_per_mile").alias("annual_avg"))
+        .where(F.col("annual_avg").isNotNull())
+        .withColumn("overall_avg", overall)
+    )
 
 
 def cancelled_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
-    """Cancelled trips per vendor-month of non-NULL vendors above the benchmark, from ``earnings_sums``."""
+    """Cancelled trips per vendor-month of non-NULL vendors above the benchmark, from ``earnings_sums``.
+
+    Only vendor-month rows are read and joined; pass a materialised ``sums``.
+    """
+    above = (
+        vendors_above_from_sums(sums, prefix)
+        .where(F.col("vendor_id").isNotNull() & (F.col("annual_avg") > F.col("overall_avg")))
+        .select("vendor_id")
+    )
     return (
-        benchmark_from_sums(sums, prefix)
-        .where(
-            F.col("vendor_id").isNotNull()
-            & (F.col("cancelled_trips") > 0)
-            & (F.col("annual_avg") > F.col("overall_avg"))
-        )
+        sums.where(F.col("cancelled_trips") > 0)
+        .join(above, "vendor_id", "left_semi")
         .select(*VENDOR_MONTH, "cancelled_trips")
     )
 
@@ -94,11 +104,12 @@ def vendor_annual_avg(trips: DataFrame) -> DataFrame:
 
 
 def attach_overall_avg(trips: DataFrame) -> DataFrame:
-    """Per vendor with a moving trip: annual_avg and the overall benchmark."""
-    epm = earnings_per_mile(trips).withColumn("overall_avg", F.avg("earnings_per_mile").over(_all_rows()))
-    return epm.groupBy("vendor_id").agg(
-        F.avg("earnings_per_mile").alias("annual_avg"), F.first("overall_avg").alias("overall_avg")
-    )
+    """Per vendor with a moving trip: annual_avg and the overall benchmark.
+
+    The trips are read once into a small vendor-month table, written to the
+    shared checkpoint folder; both means are then taken from that table.
+    """
+    return vendors_above_from_sums(materialise(earnings_sums(trips)))
 
 
 def vendors_above_avg(trips: DataFrame) -> DataFrame:
@@ -119,10 +130,12 @@ def trips_of_above_avg_vendors(trips: DataFrame) -> DataFrame:
 def cancelled_trips_above_avg(trips: DataFrame) -> DataFrame:
     """Cancelled trips per vendor-month of the non-NULL vendors above the benchmark.
 
-    One pass: cancellations are counted in the same vendor-month aggregate
-    that yields the benchmark, so no trip is joined or shuffled by vendor.
+    The trips are read once: cancellations are counted in the same
+    vendor-month aggregate that yields the benchmark, and that small table is
+    written to the shared checkpoint folder before the means and the semi join
+    use it. No trip is joined or shuffled by vendor.
     """
-    return cancelled_from_sums(earnings_sums(trips))
+    return cancelled_from_sums(materialise(earnings_sums(trips)))
 
 
 # Plain-SQL statements of the same results over the delivered trip table.

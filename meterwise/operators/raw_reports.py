@@ -26,6 +26,7 @@ from meterwise.functions.sql_text import (
     xsum,
 )
 from meterwise.operators.cleaning import filter_billable, is_billable
+from meterwise.operators.joins import materialise
 from meterwise.operators.pricing import card_surcharge_amount
 from meterwise.schema import VENDOR_MONTH, VOIDED
 
@@ -75,15 +76,14 @@ def vendor_month_sums(trips: DataFrame, surcharges: Mapping[str, float] | None =
 def above_rate_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
     """Vendor-months at or above the period's rate, from ``vendor_month_sums``.
 
-    The period's rate is the sum of all per-trip rates over all billable trips,
-    taken as window sums over the vendor-month rows; no trip is read again.
+    The period's rate (all per-trip rates over all billable trips) is a global
+    aggregate of the vendor-month sums, partial per task, inlined as a scalar
+    subquery; no trip is read again. ``sums`` is read twice, so pass a
+    materialised table.
     """
-    all_rows = Window.partitionBy()
-    bench = F.sum(f"{prefix}rate_sum").over(all_rows) / F.sum("billable").over(all_rows)
-    return (
-        sums.withColumn("mean_trip_rate", F.try_divide(F.col(f"{prefix}rate_sum"), F.col("billable")))
-        .withColumn("benchmark_rate", bench)
-        .where((F.col("billable") > 0) & (F.col("mean_trip_rate") >= F.col("benchmark_rate")))
+    bench = sums.agg(F.try_divide(F.sum(f"{prefix}rate_sum"), F.sum("billable"))).scalar()
+    return sums.withColumn("mean_trip_rate", F.try_divide(F.col(f"{prefix}rate_sum"), F.col("billable"))).where(
+        (F.col("billable") > 0) & (F.col("mean_trip_rate") >= bench)
     )
 
 
@@ -117,11 +117,13 @@ def vendor_months_above_rate(trips: DataFrame, benchmark: DataFrame | None = Non
     """Vendor-months whose mean per-trip rate is at or above the benchmark rate (inclusive).
 
     The benchmark is the overall rate of ``benchmark``, by default the same
-    trips, in which case one grouped pass answers it; another benchmark set is
-    a scalar subquery over that set.
+    trips, in which case one grouped pass answers it (its small vendor-month
+    table is written to the shared checkpoint folder and read for both the
+    rates and the benchmark); another benchmark set is a scalar subquery over
+    that set.
     """
     if benchmark is None:
-        return above_rate_from_sums(vendor_month_sums(trips)).select(*VENDOR_MONTH, "mean_trip_rate")
+        return above_rate_from_sums(materialise(vendor_month_sums(trips))).select(*VENDOR_MONTH, "mean_trip_rate")
     bench = overall_trip_rate(benchmark).scalar()
     return mean_trip_rate(trips).where(F.col("mean_trip_rate") >= bench)
 
@@ -138,10 +140,11 @@ def void_ratio_above_avg(trips: DataFrame, benchmark: DataFrame | None = None) -
     """Voided-to-non-voided odds of the vendor-months at or above the benchmark rate.
 
     With the default benchmark, the counts, the rates and the benchmark all come
-    from one grouped pass. A NULL vendor is left out. Zero ratios are kept.
+    from one grouped pass, materialised as a small vendor-month table. A NULL
+    vendor is left out. Zero ratios are kept.
     """
     if benchmark is None:
-        return void_ratio_from_sums(vendor_month_sums(trips))
+        return void_ratio_from_sums(materialise(vendor_month_sums(trips)))
     qualifying = vendor_months_above_rate(trips, benchmark).select(*VENDOR_MONTH)
     return (
         void_counts(trips)

@@ -33,14 +33,25 @@ def test_no_report_uses_python_or_pair_producing_joins(spark, data_dir):
             assert bad not in plan, (name, bad)
 
 
-def test_cancellations_are_counted_before_meeting_the_vendor_list(spark, data_dir):
-    plan = plan_of(jobs.cancelled_trips_above_avg(spark, f"{data_dir}/sf0.001"))
-    # Every shuffle of trip rows carries partial aggregates keyed by vendor and month,
-    # never raw trips keyed by vendor alone.
-    assert "partial_count" in plan
+def test_cancellations_are_counted_in_the_benchmark_pass(spark, data_dir):
+    """The vendor-month table behind the cancellation report reads the trips once, with partial
+    aggregates keyed by vendor and month as the only shuffle of trip data."""
+    raw = jobs.clean(spark, f"{data_dir}/sf0.001")
+    plan = plan_of(benchmarks.earnings_sums(raw))
+    assert plan.count("FileScan parquet") == 1
+    assert "partial_count" in plan and "partial_sum" in plan
     assert "Exchange hashpartitioning(vendor_id" in plan
 
 
+def test_the_benchmark_is_a_global_aggregate_not_a_whole_table_window(spark, data_dir):
+    for name in ("cancelled_trips_above_avg", "attach_overall_avg", "void_ratio_above_avg", "estimate_top_pickup_zones"):
+        plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+        # The trips were read once into the materialised table; the report reads only that.
+        assert "FileScan parquet" not in plan, name
+        # A window without partition keys would pull every row into one task.
+        assert "windowspecdefinition(specifiedwindowframe" not in plan, name
+
+
 def test_building_a_report_starts_no_job(spark, data_dir):
     """Once the table is opened (its footer read), building reports runs nothing."""
     sc = spark.sparkContext
@@ -48,8 +59,9 @@ def test_building_a_report_starts_no_job(spark, data_dir):
     sc.setJobGroup("build-only", "building without running")
     try:
         earnings.monthly_earnings_ranking(cleaning.clean_trips(raw))
-        raw_reports.void_ratio_above_avg(raw)
-        benchmarks.cancelled_trips_above_avg(cleaning.clean_trips(raw))
+        raw_reports.mean_trip_rate(raw)
+        raw_reports.top_vendors_mean_fare(raw)
+        benchmarks.earnings_sums(cleaning.clean_trips(raw), {"fee_": 0.02})
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert list(sc.statusTracker().getJobIdsForGroup("build-only")) == []
