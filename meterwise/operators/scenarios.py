@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, PRICE, fee_factor, ratio
@@ -29,6 +29,7 @@ from meterwise.functions.sql_text import (
 )
 from meterwise.operators.benchmarks import cancelled_trips_above_avg
 from meterwise.operators.cleaning import filter_moving
+from meterwise.operators.joins import materialise
 from meterwise.operators.raw_reports import mean_trip_rate, overall_trip_rate, top_vendors_mean_fare, void_ratio_above_avg
 from meterwise.operators.earnings import earnings_report, monthly_earnings_ranking
 from meterwise.operators.pricing import DEFAULT_RATE, apply_card_fee, apply_card_surcharge
@@ -78,7 +79,10 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
 
     All rates come from one grouped pass over the moving trips: the exact
     repriced sum for every rate is a column of the same aggregate. The
-    per-rate vendor-month ratios are then unpivoted and averaged.
+    per-rate vendor-month ratios are unpivoted into a small table, written to
+    the shared checkpoint folder, and averaged per rate and vendor and per
+    rate; the per-rate benchmarks (one row per rate) meet the vendor rows in a
+    join on the rate.
     """
     amount = F.col("total_amount").try_cast(PRICE)
     sums = [
@@ -98,12 +102,12 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
             ]
         )
     ).alias("x")
-    long = vm.select(*VENDOR_MONTH, per_rate).select(*VENDOR_MONTH, "x.rate", "x.epm")
-    overall = F.avg("epm").over(Window.partitionBy("rate"))
+    long = materialise(vm.select(*VENDOR_MONTH, per_rate).select(*VENDOR_MONTH, "x.rate", "x.epm"))
+    overall = long.groupBy("rate").agg(F.avg("epm").alias("overall_avg"))
     return (
-        long.withColumn("overall_avg", overall)
-        .groupBy("rate", "vendor_id")
-        .agg(F.avg("epm").alias("annual_avg"), F.first("overall_avg").alias("overall_avg"))
+        long.groupBy("rate", "vendor_id")
+        .agg(F.avg("epm").alias("annual_avg"))
+        .join(overall, "rate")
         .withColumn("above", F.col("annual_avg") > F.col("overall_avg"))
         .select("rate", "vendor_id", "annual_avg", "overall_avg", "above")
     )
