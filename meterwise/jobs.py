@@ -262,6 +262,10 @@ def vendor_rank_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earnings.vendor_rank_stability(clean(spark, tables_dir))
 
 
+def vendor_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return earnings.vendor_share_of_month(clean(spark, tables_dir))
+
+
 # Zones, payments, quality -----------------------------------------------------------------
 
 
@@ -290,6 +294,10 @@ def airport_trip_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.airport_trip_earnings(clean(spark, tables_dir), zones_table(spark, tables_dir))
 
 
+def zone_pair_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zones.zone_pair_earnings(clean(spark, tables_dir), zones_table(spark, tables_dir))
+
+
 def vendor_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.vendor_zone_coverage(clean(spark, tables_dir))
 

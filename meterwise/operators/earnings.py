@@ -119,6 +119,28 @@ def vendor_rank_stability(trips: DataFrame) -> DataFrame:
     )
 
 
+
+def vendor_share_of_month(trips: DataFrame) -> DataFrame:
+    """Per vendor-month: trips and earnings, and the vendor's share of the month's trips and earnings.
+
+    The shares divide by month totals taken with a window over the vendor-month
+    sums only, so no trip row is shuffled by month. A NULL vendor is its own row
+    and counts in the month's totals; a month whose earnings sum to 0 has a NULL
+    earnings share.
+    """
+    monthly = trips.groupBy(*VENDOR_MONTH).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").try_cast(EXACT)).alias("e"),
+    )
+    month = Window.partitionBy("month")
+    return monthly.select(
+        *VENDOR_MONTH,
+        "trips",
+        F.col("e").cast("double").alias("earnings"),
+        (F.col("trips") / F.sum("trips").over(month)).alias("trip_share"),
+        ratio(F.col("e").cast("double"), F.sum("e").over(month).cast("double")).alias("earnings_share"),
+    )
+
 # Plain-SQL statements of the same results over the delivered trip table.
 _WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
 VENDOR_MONTH_TOTALS_SQL = (
@@ -148,3 +170,10 @@ VENDOR_RANK_STABILITY_SQL = f"""{_WITH}
 SELECT vendor_id, month, rank, LAG(month) OVER w AS prev_month, LAG(rank) OVER w AS prev_rank,
        LAG(rank) OVER w - rank AS places_gained
 FROM ({ranking_select('clean')}) r WINDOW w AS (PARTITION BY vendor_id ORDER BY month)"""
+VENDOR_SHARE_OF_MONTH_SQL = f"""{_WITH}
+SELECT vendor_id, month, trips, CAST(e AS DOUBLE) AS earnings,
+       CAST(trips AS DOUBLE) / SUM(trips) OVER w AS trip_share,
+       CAST(e AS DOUBLE) / NULLIF(CAST(SUM(e) OVER w AS DOUBLE), 0) AS earnings_share
+FROM (SELECT vendor_id, month, COUNT(*) AS trips, SUM({xdec('total_amount')}) AS e
+      FROM clean GROUP BY vendor_id, month) m
+WINDOW w AS (PARTITION BY month)"""

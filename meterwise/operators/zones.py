@@ -176,6 +176,36 @@ def airport_trip_earnings(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+
+def zone_pair_earnings(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pick-up borough, drop-off borough and month of moving trips: trips, earnings and earnings per mile.
+
+    Exact sums are taken per month and zone pair first (a bounded set: zones
+    squared per month), then looked up and regrouped by borough pair, so no
+    trip row is joined or shuffled by zone. A NULL or unknown zone falls under
+    borough NULL on its side.
+    """
+    per_pair = filter_moving(trips).groupBy("month", "pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").try_cast(EXACT)).alias("e"),
+        F.sum(F.col("trip_distance").try_cast(EXACT)).alias("d"),
+    )
+    pu = zones.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pu_borough"))
+    do = zones.select(F.col("location_id").alias("do_location_id"), F.col("borough").alias("do_borough"))
+    return (
+        per_pair.join(pu, "pu_location_id", "left")
+        .join(do, "do_location_id", "left")
+        .groupBy("pu_borough", "do_borough", "month")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("e").cast("double").alias("earnings"),
+            F.sum("d").cast("double").alias("d"),
+        )
+        .select(
+            "pu_borough", "do_borough", "month", "trips", "earnings", ratio("earnings", "d").alias("earnings_per_mile")
+        )
+    )
+
 # Plain-SQL statements of the same results over the delivered tables.
 _WITH = f"WITH {TRIPS_CTE}, {CLEAN_CTE}"
 EARNINGS_PER_MILE_BY_BOROUGH_SQL = f"""{_WITH}
@@ -234,3 +264,11 @@ SELECT c.vendor_id, c.month,
 FROM clean c LEFT JOIN taxi_zones z ON z.location_id = c.pu_location_id
 WHERE c.trip_distance > 0
 GROUP BY c.vendor_id, c.month"""
+ZONE_PAIR_EARNINGS_SQL = f"""{_WITH}
+SELECT pz.borough AS pu_borough, dz.borough AS do_borough, c.month, COUNT(*) AS trips,
+       {xsum('c.total_amount')} AS earnings,
+       {xsum('c.total_amount')} / NULLIF({xsum('c.trip_distance')}, 0) AS earnings_per_mile
+FROM clean c
+LEFT JOIN taxi_zones pz ON pz.location_id = c.pu_location_id
+LEFT JOIN taxi_zones dz ON dz.location_id = c.do_location_id
+WHERE c.trip_distance > 0 GROUP BY pz.borough, dz.borough, c.month"""
