@@ -278,6 +278,12 @@ def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.payment_mix_by_month(raw_trips(spark, tables_dir), codes)
 
 
+def rate_code_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trips = cleaning.clean_trips(sources.trips_from_records(raw_records(spark, tables_dir), extra=["RatecodeID"]))
+    codes = spark.read.parquet(table_path(tables_dir, "rate_codes"))
+    return zones.rate_code_earnings(trips, codes)
+
+
 def cancelled_trips_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.cancelled_trips_by_zone(clean(spark, tables_dir), zones_table(spark, tables_dir))
 

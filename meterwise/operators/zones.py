@@ -1,4 +1,4 @@
-"""Reports by pick-up and drop-off zone, and by payment method.
+"""Reports by pick-up and drop-off zone, by payment method and by rate code.
 
 Trips are first reduced to per-zone (or per-code) aggregates with
 partial aggregation; only those small aggregates are joined to the
@@ -58,6 +58,24 @@ def payment_mix_by_month(trips: DataFrame, payment_codes: DataFrame) -> DataFram
     )
 
 
+def rate_code_earnings(trips: DataFrame, rate_codes: DataFrame) -> DataFrame:
+    """Per rate code and month of moving trips: description, trips, earnings and earnings per mile.
+
+    ``trips`` carries the ``rate_code`` column beside the trips table. A NULL
+    code is its own row, and a code missing from ``rate_codes`` keeps a NULL
+    description. Sums are exact, so the result does not depend on row order.
+    """
+    per_code = filter_moving(trips).groupBy("rate_code", "month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").try_cast(EXACT)).cast("double").alias("earnings"),
+        F.sum(F.col("trip_distance").try_cast(EXACT)).cast("double").alias("d"),
+    )
+    lookup = rate_codes.select(F.col("ratecode_id").cast("double").alias("rate_code"), "description")
+    return per_code.join(lookup, "rate_code", "left").select(
+        "rate_code", "description", "month", "trips", "earnings", ratio("earnings", "d").alias("earnings_per_mile")
+    )
+
+
 def cancelled_trips_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pick-up zone with a cancelled trip: zone, borough, cancelled trips and their share of the zone's trips.
 
@@ -218,6 +236,19 @@ SELECT n.month, n.payment_type, p.description, n.trips,
        CAST(n.trips AS DOUBLE) / SUM(n.trips) OVER (PARTITION BY n.month) AS share
 FROM (SELECT month, payment_type, COUNT(*) AS trips FROM trips GROUP BY month, payment_type) n
 LEFT JOIN payment_codes p ON p.payment_type = n.payment_type"""
+RATE_CODE_EARNINGS_SQL = f"""WITH rc AS (
+  SELECT CAST(file_month AS INTEGER) AS month, CAST(RatecodeID AS DOUBLE) AS rate_code,
+         CAST(payment_type AS BIGINT) AS payment_type, tpep_pickup_datetime AS pickup_ts,
+         tpep_dropoff_datetime AS dropoff_ts, CAST(trip_distance AS DOUBLE) AS trip_distance,
+         CASE WHEN CAST(payment_type AS BIGINT) = 3 THEN 0.0 ELSE CAST(total_amount AS DOUBLE) END AS total_amount
+  FROM taxi_trips),
+clean_rc AS (
+  SELECT * FROM rc
+  WHERE payment_type BETWEEN 1 AND 6 AND pickup_ts <= dropoff_ts AND total_amount >= 0 AND trip_distance >= 0)
+SELECT c.rate_code, k.description, c.month, COUNT(*) AS trips, {xsum('c.total_amount')} AS earnings,
+       {xsum('c.total_amount')} / NULLIF({xsum('c.trip_distance')}, 0) AS earnings_per_mile
+FROM clean_rc c LEFT JOIN rate_codes k ON CAST(k.ratecode_id AS DOUBLE) = c.rate_code
+WHERE c.trip_distance > 0 GROUP BY c.rate_code, k.description, c.month"""
 CANCELLED_TRIPS_BY_ZONE_SQL = f"""{_WITH}
 SELECT c.pu_location_id, z.zone, z.borough, c.cancelled_trips,
        CAST(c.cancelled_trips AS DOUBLE) / c.clean_trips AS share

@@ -49,6 +49,12 @@ TRIP_COLUMNS: list[str] = [
 
 TRIP_SCHEMA = T.StructType([T.StructField(c, COLUMN_TYPES[c], c != "month") for c in TRIP_COLUMNS])
 
+# Source columns a report may carry beside the trips table: source spelling -> (name, type).
+# The rate code is a double in the trip files and is kept as one, so no stored value is altered.
+OPTIONAL_COLUMNS: dict[str, tuple[str, T.DataType]] = {
+    "RatecodeID": ("rate_code", T.DoubleType()),
+}
+
 # Group key of the vendor-month reports.
 VENDOR_MONTH = ["vendor_id", "month"]
 

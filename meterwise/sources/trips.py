@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from meterwise.functions.sql_text import TRIP_COLS, TRIPS_CTE
-from meterwise.schema import COLUMN_TYPES, FILE_MONTH, SOURCE_COLUMNS, TRIP_COLUMNS
+from meterwise.schema import COLUMN_TYPES, FILE_MONTH, OPTIONAL_COLUMNS, SOURCE_COLUMNS, TRIP_COLUMNS
 
 YEAR_MONTHS = tuple(range(1, 13))
 
@@ -44,11 +44,14 @@ def typed_columns(df: DataFrame, where: str) -> list[Column]:
     return out
 
 
-def trips_from_records(records: DataFrame, month_column: str = FILE_MONTH) -> DataFrame:
+def trips_from_records(
+    records: DataFrame, month_column: str = FILE_MONTH, extra: Iterable[str] = ()
+) -> DataFrame:
     """Typed trips table from a delivered table of trip records with a file-month column.
 
     One row per record, repeats kept; ``month`` is the file's month, never the
-    pick-up time's.
+    pick-up time's. Each source column named in ``extra`` (a key of
+    ``OPTIONAL_COLUMNS``) follows the trips-table columns, renamed and cast.
     """
     actual = _resolve(records, month_column)
     if actual is None:
@@ -56,7 +59,14 @@ def trips_from_records(records: DataFrame, month_column: str = FILE_MONTH) -> Da
     cols = typed_columns(records, "trip records")
     month = F.col(f"`{actual}`").cast(COLUMN_TYPES["month"]).alias("month")
     by_name = {c: col for c, col in zip(SOURCE_COLUMNS.values(), cols, strict=True)}
-    return records.select(*[month if c == "month" else by_name[c] for c in TRIP_COLUMNS])
+    optional = []
+    for source in extra:
+        target, dtype = OPTIONAL_COLUMNS[source]
+        found = _resolve(records, source) or _resolve(records, target)
+        if found is None:
+            raise MissingInputError(f"trip records: column {source!r} is missing")
+        optional.append(F.col(f"`{found}`").cast(dtype).alias(target))
+    return records.select(*[month if c == "month" else by_name[c] for c in TRIP_COLUMNS], *optional)
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterwise.operators import benchmarks, cleaning, raw_reports, earnings, pricing, quality
+from meterwise.operators import benchmarks, cleaning, raw_reports, earnings, pricing, quality, zones
 
 from .trip_rows import GOLDEN, at, trip, trips_df
 
@@ -131,3 +131,28 @@ def test_repeated_records_collapse_with_copies(spark):
     out = quality.remove_repeated_trip_records(trips_df(spark, GOLDEN)).collect()
     assert sum(r.copies for r in out) == len(GOLDEN)
     assert max(r.copies for r in out) == 2
+
+
+def test_rate_code_earnings_keeps_null_and_unknown_codes(spark):
+    rows = [
+        trip(1, 1, at(0), at(10), 2.0, 10, 20, 1, 10.0),
+        trip(1, 1, at(0), at(10), 2.0, 10, 20, 1, 6.0),
+        trip(1, 1, at(0), at(10), 1.0, 132, 20, 1, 70.0),
+        trip(2, 1, at(0), at(10), 4.0, 10, 20, 2, 8.0),
+        trip(2, 1, at(0), at(10), 4.0, 10, 20, 2, 9.0),
+        trip(2, 1, at(0), at(0), 0.0, 10, 10, 2, 3.0),  # zero distance: left out
+    ]
+    codes = [1.0, 1.0, 2.0, None, 77.0, 5.0]
+    with_codes = spark.createDataFrame(
+        [r + (c,) for r, c in zip(rows, codes)], trips_df(spark, rows).schema.add("rate_code", "double")
+    )
+    lookup = spark.createDataFrame(
+        [(1, "Standard rate"), (2, "Airport flat fare")], "ratecode_id long, description string"
+    )
+    report = zones.rate_code_earnings(cleaning.clean_trips(with_codes), lookup)
+    out = as_dict(report, ("rate_code", "month"))
+    assert out[(1.0, 1)]["trips"] == 2 and out[(1.0, 1)]["earnings_per_mile"] == pytest.approx(4.0)
+    assert out[(2.0, 1)]["description"] == "Airport flat fare"
+    assert out[(None, 1)]["description"] is None and out[(None, 1)]["trips"] == 1
+    assert out[(77.0, 1)]["description"] is None and out[(77.0, 1)]["earnings"] == pytest.approx(9.0)
+    assert (5.0, 1) not in out
