@@ -41,6 +41,33 @@ def fee_factor(rate: float) -> Column:
     return F.lit(Decimal(1) - Decimal(str(rate)))
 
 
+def amount_micros(amount: str | Column) -> Column:
+    """The exact decimal amount in millionths, as a long (NULL where it is not a number)."""
+    return (col_of(amount).try_cast(PRICE) * F.lit(10**6)).try_cast(T.LongType())
+
+
+def cents_net_of_fee(micros: str, amount: str | Column, rate: float) -> Column:
+    """``round(amount * (1 - rate), 2)`` in whole cents; column ``micros`` holds ``amount_micros(amount)``.
+
+    The same value as rounding the exact decimal product half away from zero,
+    computed in long integers: the fee factor is a whole number at its own
+    decimal scale, so the product is exact, and integer division rounds it to
+    cents. An amount too large for that product (or its millionths) to fit
+    a long takes the decimal way instead.
+    """
+    factor = Decimal(1) - Decimal(str(rate))
+    scale = max(0, -factor.as_tuple().exponent)
+    whole = int(factor.scaleb(scale))
+    unit = 10 ** (4 + scale)
+    half = unit // 2
+    limit = (2**63 - 1 - half) // max(abs(whole), 1)
+    m = f"`{micros}`"
+    sign = f"sign({m})" if whole >= 0 else f"-sign({m})"
+    fast = F.expr(f"CAST({sign} AS BIGINT) * ((abs({m}) * {abs(whole)} + {half}) div {unit})")
+    exact = F.round(col_of(amount).try_cast(PRICE) * fee_factor(rate), 2)
+    return F.when(F.abs(F.col(m)) <= F.lit(limit), fast).otherwise((exact * F.lit(100)).cast(T.LongType()))
+
+
 def surcharge_factor(rate: float) -> Column:
     """Exact decimal ``1 + rate``."""
     return F.lit(Decimal(1) + Decimal(str(rate)))

@@ -9,11 +9,12 @@ evaluates several fee rates in a single pass over the trips.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import EXACT, PRICE, fee_factor, ratio
+from meterwise.functions.columns import EXACT, PRICE, amount_micros, cents_net_of_fee, ratio
 from meterwise.functions.sql_text import (
     CLEAN_CTE,
     FEE_CTE,
@@ -74,6 +75,14 @@ def surcharge_top_mean_fare(trips: DataFrame, rate: float = DEFAULT_RATE) -> Dat
     return top_vendors_mean_fare(apply_card_surcharge(trips, rate))
 
 
+def _fee_earnings(cents: str) -> Column:
+    """Exact vendor-month earnings: the other amounts plus the repriced card cents (NULL when both are)."""
+    card = F.col(cents).cast(EXACT) * F.lit(Decimal("0.01"))
+    return F.when(F.col("other").isNull() & F.col(cents).isNull(), F.lit(None)).otherwise(
+        (F.coalesce(F.col("other"), F.lit(0)) + F.coalesce(card, F.lit(0))).cast(EXACT)
+    )
+
+
 def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> DataFrame:
     """Per fee rate and vendor: annual average earnings per mile, the benchmark, and whether it is above.
 
@@ -85,19 +94,26 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
     join on the rate.
     """
     amount = F.col("total_amount").try_cast(PRICE)
-    sums = [
-        F.sum(
-            F.when(F.col("payment_type") == CARD, F.round(amount * fee_factor(r), 2)).otherwise(amount).cast(EXACT)
-        ).alias(f"e{i}")
-        for i, r in enumerate(rates)
+    card = F.col("payment_type") == CARD
+    # Card amounts are repriced in whole cents with long arithmetic (exact, and far
+    # cheaper per trip than decimal arithmetic); other amounts are summed once for all rates.
+    cents = [
+        F.sum(F.when(card, cents_net_of_fee("amount_micros", amount, r))).alias(f"c{i}") for i, r in enumerate(rates)
     ]
-    vm = filter_moving(trips).groupBy(*VENDOR_MONTH).agg(
-        *sums, F.sum(F.col("trip_distance").try_cast(EXACT)).cast("double").alias("d")
+    vm = (
+        filter_moving(trips)
+        .withColumn("amount_micros", F.when(card, amount_micros(amount)))
+        .groupBy(*VENDOR_MONTH)
+        .agg(
+            F.sum(F.when(card, F.lit(None)).otherwise(amount)).alias("other"),
+            *cents,
+            F.sum(F.col("trip_distance").try_cast(EXACT)).cast("double").alias("d"),
+        )
     )
     per_rate = F.explode(
         F.array(
             *[
-                F.struct(F.lit(float(r)).alias("rate"), ratio(F.col(f"e{i}").cast("double"), "d").alias("epm"))
+                F.struct(F.lit(float(r)).alias("rate"), ratio(_fee_earnings(f"c{i}").cast("double"), "d").alias("epm"))
                 for i, r in enumerate(rates)
             ]
         )

@@ -156,3 +156,18 @@ def test_rate_code_earnings_keeps_null_and_unknown_codes(spark):
     assert out[(None, 1)]["description"] is None and out[(None, 1)]["trips"] == 1
     assert out[(77.0, 1)]["description"] is None and out[(77.0, 1)]["earnings"] == pytest.approx(9.0)
     assert (5.0, 1) not in out
+
+
+@pytest.mark.parametrize("rate", [0.0, 0.005, 0.02, 0.035, 0.1, 0.12345678, 1.5])
+def test_fee_cents_in_long_arithmetic_equal_the_decimal_rounding(spark, rate):
+    from pyspark.sql import functions as F
+
+    from meterwise.functions.columns import PRICE, amount_micros, cents_net_of_fee, fee_factor
+
+    # Half cents both ways, tiny, NaN, NULL, and amounts whose product or millionths overflow a long.
+    amounts = [12.345, -12.345, 0.005, -0.005, 2.675, 1.005, 1e-6, -3.3333335, 99999.995,
+               1e11, -7.1e12, 5e13, -9.3e12, 0.0, None, float("nan")]
+    df = spark.createDataFrame([(a,) for a in amounts], "a double").withColumn("m", amount_micros("a"))
+    decimal_cents = (F.round(F.col("a").try_cast(PRICE) * fee_factor(rate), 2) * 100).cast("long")
+    rows = df.select("a", decimal_cents.alias("want"), cents_net_of_fee("m", "a", rate).alias("got")).collect()
+    assert [(r.a, r.got) for r in rows] == [(r.a, r.want) for r in rows]
