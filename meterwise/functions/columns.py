@@ -65,7 +65,8 @@ def cents_net_of_fee(micros: str, amount: str | Column, rate: float) -> Column:
     sign = f"sign({m})" if whole >= 0 else f"-sign({m})"
     fast = F.expr(f"CAST({sign} AS BIGINT) * ((abs({m}) * {abs(whole)} + {half}) div {unit})")
     exact = F.round(col_of(amount).try_cast(PRICE) * fee_factor(rate), 2)
-    return F.when(F.abs(F.col(m)) <= F.lit(limit), fast).otherwise((exact * F.lit(100)).cast(T.LongType()))
+    in_range = F.col(m).between(F.lit(-limit), F.lit(limit))
+    return F.when(in_range, fast).otherwise((exact * F.lit(100)).cast(T.LongType()))
 
 
 def surcharge_factor(rate: float) -> Column:
