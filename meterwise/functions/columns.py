@@ -46,14 +46,12 @@ def amount_micros(amount: str | Column) -> Column:
     return (col_of(amount).try_cast(PRICE) * F.lit(10**6)).try_cast(T.LongType())
 
 
-def cents_net_of_fee(micros: str, amount: str | Column, rate: float) -> Column:
-    """``round(amount * (1 - rate), 2)`` in whole cents; column ``micros`` holds ``amount_micros(amount)``.
+def _long_fee_cents(micros_sql: str, rate: float) -> tuple[Column, Column]:
+    """``round(amount * (1 - rate), 2)`` in whole cents from the amount in millionths, in long integers.
 
-    The same value as rounding the exact decimal product half away from zero,
-    computed in long integers: the fee factor is a whole number at its own
-    decimal scale, so the product is exact, and integer division rounds it to
-    cents. An amount too large for that product (or its millionths) to fit
-    a long takes the decimal way instead.
+    The fee factor is a whole number at its own decimal scale, so the product
+    is exact, and integer division rounds it half away from zero, as decimal
+    rounding does. Returns (whether the product fits a long, the cents).
     """
     factor = Decimal(1) - Decimal(str(rate))
     scale = max(0, -factor.as_tuple().exponent)
@@ -61,12 +59,23 @@ def cents_net_of_fee(micros: str, amount: str | Column, rate: float) -> Column:
     unit = 10 ** (4 + scale)
     half = unit // 2
     limit = (2**63 - 1 - half) // max(abs(whole), 1)
-    m = f"`{micros}`"
+    m = f"({micros_sql})"
     sign = f"sign({m})" if whole >= 0 else f"-sign({m})"
-    fast = F.expr(f"CAST({sign} AS BIGINT) * ((abs({m}) * {abs(whole)} + {half}) div {unit})")
+    in_range = F.expr(f"{m} BETWEEN {-limit} AND {limit}")
+    cents = F.expr(f"CAST({sign} AS BIGINT) * ((abs({m}) * {abs(whole)} + {half}) div {unit})")
+    return in_range, cents
+
+
+def cents_net_of_fee(micros: str, amount: str | Column, rate: float) -> Column:
+    """``round(amount * (1 - rate), 2)`` in whole cents; column ``micros`` holds ``amount_micros(amount)``.
+
+    Computed in long integers (far cheaper per row than decimal arithmetic);
+    an amount too large for that (or for its millionths to fit a long) takes
+    the decimal way.
+    """
+    in_range, cents = _long_fee_cents(f"`{micros}`", rate)
     exact = F.round(col_of(amount).try_cast(PRICE) * fee_factor(rate), 2)
-    in_range = F.col(m).between(F.lit(-limit), F.lit(limit))
-    return F.when(in_range, fast).otherwise((exact * F.lit(100)).cast(T.LongType()))
+    return F.when(in_range, cents).otherwise((exact * F.lit(100)).cast(T.LongType()))
 
 
 def surcharge_factor(rate: float) -> Column:
@@ -74,9 +83,17 @@ def surcharge_factor(rate: float) -> Column:
     return F.lit(Decimal(1) + Decimal(str(rate)))
 
 
-def amount_net_of_fee(amount: str | Column, rate: float) -> Column:
-    """``round(amount * (1 - rate), 2)`` on the exact decimal amount, half away from zero."""
-    return F.round(col_of(amount).try_cast(PRICE) * fee_factor(rate), 2).cast(T.DoubleType())
+def amount_net_of_fee(amount: str, rate: float) -> Column:
+    """``round(amount * (1 - rate), 2)`` on the exact decimal value of column ``amount``, half away from zero.
+
+    Computed in whole cents with long integers (see ``cents_net_of_fee``); the
+    cents fit a double exactly, so dividing by 100 gives the same double as
+    the decimal result. Amounts out of the long range take the decimal way.
+    """
+    micros = f"try_cast(try_cast(`{amount}` AS {PRICE.simpleString()}) * {10**6} AS BIGINT)"
+    in_range, cents = _long_fee_cents(micros, rate)
+    exact = F.round(F.col(amount).try_cast(PRICE) * fee_factor(rate), 2).cast(T.DoubleType())
+    return F.when(in_range, cents.cast(T.DoubleType()) / F.lit(100.0)).otherwise(exact)
 
 
 def normalised_flag(c: str | Column) -> Column:

@@ -171,3 +171,17 @@ def test_fee_cents_in_long_arithmetic_equal_the_decimal_rounding(spark, rate):
     decimal_cents = (F.round(F.col("a").try_cast(PRICE) * fee_factor(rate), 2) * 100).cast("long")
     rows = df.select("a", decimal_cents.alias("want"), cents_net_of_fee("m", "a", rate).alias("got")).collect()
     assert [(r.a, r.got) for r in rows] == [(r.a, r.want) for r in rows]
+
+
+@pytest.mark.parametrize("rate", [0.0, 0.005, 0.02, 0.1, 0.12345678, 1.5])
+def test_amount_net_of_fee_equals_the_decimal_rounding_as_a_double(spark, rate):
+    from pyspark.sql import functions as F
+
+    from meterwise.functions.columns import PRICE, amount_net_of_fee, fee_factor
+
+    amounts = [12.345, -12.345, 0.005, -0.005, 2.675, 1.005, 1e-6, 0.1 + 0.2, 99999.995, 123456789.125,
+               1e11, -7.1e12, 5e13, -9.3e12, 0.0, None, float("nan"), float("inf")]
+    df = spark.createDataFrame([(a,) for a in amounts], "a double")
+    decimal_way = F.round(F.col("a").try_cast(PRICE) * fee_factor(rate), 2).cast("double")
+    rows = df.select("a", decimal_way.alias("want"), amount_net_of_fee("a", rate).alias("got")).collect()
+    assert [(r.a, r.got) for r in rows] == [(r.a, r.want) for r in rows]
