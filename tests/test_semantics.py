@@ -185,3 +185,25 @@ def test_amount_net_of_fee_equals_the_decimal_rounding_as_a_double(spark, rate):
     decimal_way = F.round(F.col("a").try_cast(PRICE) * fee_factor(rate), 2).cast("double")
     rows = df.select("a", decimal_way.alias("want"), amount_net_of_fee("a", rate).alias("got")).collect()
     assert [(r.a, r.got) for r in rows] == [(r.a, r.want) for r in rows]
+
+
+def test_integer_fee_repricing_matches_decimal_on_many_amounts(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from meterwise.functions.columns import PRICE, amount_micros, amount_net_of_fee, cents_net_of_fee, fee_factor
+
+    # Seeded random amounts with 0 to 8 decimals over many magnitudes, both signs.
+    rng = random.Random(7)
+    amounts = [
+        round(rng.uniform(-1, 1) * 10 ** rng.randint(0, 13), rng.randint(0, 8)) for _ in range(5000)
+    ]
+    df = spark.createDataFrame([(a,) for a in amounts], "a double").withColumn("m", amount_micros("a"))
+    for rate in (0.0, 0.005, 0.025, 0.07, 0.123):
+        exact = F.round(F.col("a").try_cast(PRICE) * fee_factor(rate), 2)
+        wrong = df.where(
+            ~cents_net_of_fee("m", "a", rate).eqNullSafe((exact * 100).cast("long"))
+            | ~amount_net_of_fee("a", rate).eqNullSafe(exact.cast("double"))
+        )
+        assert wrong.count() == 0, (rate, wrong.limit(5).collect())
