@@ -21,6 +21,7 @@ SPELLINGS = {
     "copyright owner": "copyright holder",
     "favour": "favor",
     "licence": "license",
+    "licenced": "licensed",
     "licences": "licenses",
     "non infringement": "noninfringement",
     "organisation": "organization",

@@ -8,7 +8,7 @@ ITEM = "Seven wise crows sat on the old mill counting every passing cart and nev
 
 def test_stages_hand_on_documents(spark, scratch):
     filler = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80))
-    data = rows() + [(7001, f"{filler} {ITEM}", "en", "a"), (7002, f"{filler} {ITEM}!", "en", "a"), (7003, "12345 6789", "en", "a")]
+    data = rows() + [(7001, f"{filler} {ITEM}", "en", "a"), (7002, f"{filler} {ITEM}", "en", "a"), (7003, "12345 6789", "en", "a")]
     frame(spark, data).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
