@@ -8,10 +8,12 @@ minimiser, they travel together as one packed string. In its bucket, sorting
 brings equal windows together, and each one after the smallest doc_id is a
 repeat.
 
-Of windows that repeat within the piece of text a task is working on, only
-those of the smallest doc_id travel, as the others are known to be repeats
-already. A passage that a third of all documents share thus reaches its bucket
-once for each piece, not for each document.
+Most text repeats nowhere. So the minimisers go ahead without any text, and
+only strings whose minimiser occurs in several documents travel. Of equal
+strings within the piece of text a task is working on, just the one of the
+smallest doc_id travels, as the others are known to be repeats already: a
+passage that a third of all documents share reaches its bucket once for each
+piece, not for each document.
 """
 
 from __future__ import annotations
@@ -26,16 +28,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.text import WordHashes, id_and_bytes, rows_of
+from meterwise.llm.text import WordHashes, id_and_bytes, rows_of, saved
 
 # Words in a row whose smallest hash is a window's minimiser.
 SEED_WORDS = 12
 # Buckets for each shuffle partition; a task works on one bucket at a time.
 BUCKETS_PER_PARTITION = 4
+# Text within which a task looks for equal strings before it sends them.
+PIECE_BYTES = 16 << 20
 # Odd factors of the two rolling hashes that tell windows apart.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 PACKED = "bucket int, packed binary, doc_ids array<long>, starts array<int>, windows array<int>"
+STRINGS = "doc_id long, seed long, first int, windows int"
 
 
 def rolling(hashes: np.ndarray, size: int, factor: int) -> np.ndarray:
@@ -65,7 +70,7 @@ def smallest(values: np.ndarray, size: int) -> np.ndarray:
 
 def later_copies(keys: tuple[np.ndarray, np.ndarray], owners: np.ndarray) -> np.ndarray:
     """Mask of the windows that a smaller owner has too."""
-    order = np.argsort(keys[0], kind="stable")
+    order = np.argsort(keys[0])
     first, second = keys[0][order], keys[1][order]
     same = first[1:] == first[:-1]
     if (same & (second[1:] != second[:-1])).any():  # two different windows share a hash: tell them apart by both
@@ -86,41 +91,36 @@ def runs(mask: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(begin), np.flatnonzero(end)
 
 
-def pack(ids: list[int], texts: list[bytes], window: int, buckets: int, hashes: WordHashes) -> Iterator[dict]:
-    """Rows for the buckets: packed windows, and under bucket -1 the repeats that are already known."""
+def strings_of(ids: list[int], texts: list[bytes], window: int, hashes: WordHashes) -> tuple[np.ndarray, ...]:
+    """The strings to travel: doc_id, minimiser, first word and number of windows, for runs of windows with one minimiser."""
     by_doc = [text.split() for text in texts]
     sizes = np.array([len(words) for words in by_doc])
-    words = [w for doc in by_doc for w in doc]
-    if len(words) < window:
-        return
+    hashed = hashes.of([w for doc in by_doc for w in doc])
+    if len(hashed) < window:
+        return (np.zeros(0, np.int64),) * 4
     doc = np.repeat(np.arange(len(ids)), sizes)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    hashed = hashes.of(words)
-    whole = np.flatnonzero(doc[: len(words) - window + 1] == doc[window - 1 :])
-    if not len(whole):
-        return
-    keys = tuple(rolling(hashed, window, factor)[whole] for factor in FACTORS)
-    owner = np.array(ids, np.int64)[doc[whole]]
-    later = later_copies(keys, owner)
-    sent = ~later
-
-    seeds = smallest(rolling(hashed, SEED_WORDS, FACTORS[1]) * np.uint64(FACTORS[0]), window - SEED_WORDS + 1)[whole]
-    new_doc = np.concatenate([[True], np.diff(whole) != 1]) | np.concatenate([[True], np.diff(doc[whole]) != 0])
-    first, last = runs(later, new_doc)
-    if len(first):
-        yield {"bucket": -1, "packed": None, "doc_ids": owner[first], "starts": place[whole[first]], "windows": last - first + 1}
-
-    first, last = runs(sent, new_doc | np.concatenate([[True], seeds[1:] != seeds[:-1]]))
-    bucket = (seeds[first] % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    first, last, bucket = first[order], last[order], bucket[order]
-    joined, ends = b" ".join(words), np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    begin, end = np.concatenate([[0], ends])[whole[first]].tolist(), (ends[whole[last] + window - 1] - 1).tolist()
-    squeeze = zstandard.ZstdCompressor(level=3).compress
-    edges = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0, [True]]))
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        text = b"\n".join([joined[i:j] for i, j in zip(begin[a:b], end[a:b], strict=True)])
-        yield {"bucket": int(bucket[a]), "packed": squeeze(text), "doc_ids": owner[first[a:b]], "starts": place[whole[first[a:b]]], "windows": (last - first + 1)[a:b]}
+    whole = doc[: len(hashed) - window + 1] == doc[window - 1 :]
+    seeds = smallest(rolling(hashed, SEED_WORDS, FACTORS[1]) * np.uint64(FACTORS[0]), window - SEED_WORDS + 1)
+    change = np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (doc[1 : len(seeds)] != doc[: len(seeds) - 1])])
+    first, last = runs(whole, change)
+    owner = doc[first]
+    return np.array(ids, np.int64)[owner], seeds[first].view(np.int64), first - (np.cumsum(sizes) - sizes)[owner], last - first + 1
+
+
+def pack(docs: list[tuple[int, bytes, list[tuple[int, int, int]]]], window: int, buckets: int) -> Iterator[dict]:
+    """Rows for the buckets: packed strings, and under bucket -1 the repeats that are already known."""
+    seen: dict[bytes, int] = {}
+    sent: dict[int, list] = {}
+    for doc_id, text, strings in sorted(docs, key=lambda doc: doc[0]):
+        words = text.split()
+        for seed, first, windows in strings:
+            string = b" ".join(words[first : first + windows + window - 1])
+            known = seen.setdefault(string, doc_id) < doc_id
+            sent.setdefault(-1 if known else seed % buckets, []).append((string, doc_id, first, windows))
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    for bucket, rows in sent.items():
+        strings, doc_ids, starts, windows = zip(*rows, strict=True)
+        yield {"bucket": bucket, "packed": None if bucket < 0 else squeeze(b"\n".join(strings)), "doc_ids": doc_ids, "starts": starts, "windows": windows}
 
 
 def unpack(row: dict, window: int, hashes: WordHashes) -> tuple[np.ndarray, ...]:
@@ -140,11 +140,22 @@ def repeats(docs: DataFrame, window: int) -> DataFrame:
     sent = pa.schema([("bucket", pa.int32()), ("packed", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("windows", pa.list_(pa.int32()))])
     names = ["doc_id", "first", "words"]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for ids, texts in rows_of(batches):
-            for row in pack(ids, texts, window, buckets, hashes):
-                yield pa.RecordBatch.from_pylist([row], sent)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(strings_of(ids, texts, window, hashes), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "seed", "first", "windows"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, size = [], 0
+        for batch in batches:
+            for doc_id, text, *strings in zip(*batch.columns, strict=True):
+                if strings[0].is_valid:
+                    docs.append((doc_id.as_py(), text.as_py(), list(zip(*(s.values.to_pylist() for s in strings), strict=True))))
+                    size += len(docs[-1][1])
+                if size >= PIECE_BYTES:
+                    yield pa.RecordBatch.from_pylist(list(pack(docs, window, buckets)), sent)
+                    docs, size = [], 0
+        yield pa.RecordBatch.from_pylist(list(pack(docs, window, buckets)), sent)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -160,7 +171,12 @@ def repeats(docs: DataFrame, window: int) -> DataFrame:
             first, last = runs(later, breaks)
             yield pa.RecordBatch.from_arrays([pa.array(owner[first], pa.int64()), pa.array(place[first], pa.int32()), pa.array(last - first + window, pa.int32())], names)
 
-    packed = id_and_bytes(docs).where("doc_id is not null").mapInArrow(send, PACKED)
+    texts = id_and_bytes(docs)
+    strings = saved(texts.where("doc_id is not null").mapInArrow(cut, STRINGS), "passage_minimisers")
+    shared = strings.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("seed")
+    by_doc = strings.join(shared, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "first", "windows")).alias("s"))
+    # A left join, like the one that follows in the end, so that both use one shuffle of the texts.
+    packed = texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "s.seed", "s.first", "s.windows").mapInArrow(send, PACKED)
     # Known repeats need no meeting: they are spread evenly.
     spread = F.when(F.col("bucket") < 0, F.xxhash64("doc_ids", "starts")).otherwise(F.col("bucket"))
     met = packed.repartition(partitions, spread).sortWithinPartitions("bucket")
