@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
 
 def split(points: np.ndarray, max_bits: int) -> tuple[np.uint64, int] | None:
     """A vantage point and the radius that halves ``points`` best, or None where no split makes both sides much smaller."""
-    best, found = 0.8 * len(points), None
+    best, found = 0.7 * len(points), None
     for vantage in points[:: max(1, len(points) // 4)][:4]:
         away = np.bitwise_count(points ^ vantage)
         radius = int(np.median(away))
@@ -175,10 +175,9 @@ def components(links: DataFrame) -> DataFrame:
     while now != before:
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = both.join(tie(both), "node").where("other > node")
-        edges = larger.select(F.col("other").alias("node"), F.least("least", "node").alias("other")).distinct()
-        smaller = edges.join(tie(edges), "node").where("other <> least")
-        smaller = smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
-        edges = saved(smaller.union(tie(edges)).distinct(), "links")
+        tied = larger.select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+        smaller = tied.join(tie(tied), "node").select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other"))
+        edges = saved(smaller.where("node <> other").distinct(), "links")
         before, now = now, state(edges)
     return edges.select("node", F.col("other").alias("root"))
 
