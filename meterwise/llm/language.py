@@ -28,6 +28,8 @@ SYMBOLS = 128
 SEED = 7
 # Characters of a text that are counted at a time.
 PIECE = 1 << 20
+# Texts whose vectors are summed together, and triples bound at a time for them.
+TEXTS_TOGETHER, BOUND_TOGETHER = 256, 2048
 # Labelled documents that profiles are learnt from, at about this many.
 SAMPLE_DOCUMENTS = 20_000
 UNKNOWN = "und"
@@ -52,23 +54,48 @@ def letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.roll(own, 2, axis=1), np.roll(own, 1, axis=1), own
 
 
-def vector(text: bytes) -> np.ndarray | None:
-    """The unit vector of a text, or None if it has no letter."""
+def triples_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct letter triples of a text and how often each occurs; none without a letter."""
     codes = symbols()[np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)]
     if not codes.any():
-        return None
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
     codes = codes[(codes > 0) | (np.concatenate([[1], codes[:-1]]) > 0)]
     codes = np.concatenate([[0], codes, [0]]).astype(np.int32)
-    total, (first, second, third) = np.zeros(DIMENSIONS, np.float32), letter_vectors()
+    found = []
     for start in range(0, len(codes) - 2, PIECE):
         part = codes[start : start + PIECE + 2]
-        triples, counts = np.unique((part[:-2] * SYMBOLS + part[1:-1]) * SYMBOLS + part[2:], return_counts=True)
-        for at in range(0, len(triples), 4096):
-            t = triples[at : at + 4096]
-            bound = first[t // SYMBOLS**2] * second[t // SYMBOLS % SYMBOLS]
-            bound *= third[t % SYMBOLS]
-            total += counts[at : at + 4096].astype(np.float32) @ bound
-    return total / max(float(np.linalg.norm(total)), 1e-9)
+        found.append(np.unique((part[:-2] * SYMBOLS + part[1:-1]) * SYMBOLS + part[2:], return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    triples, place = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return triples, np.bincount(place, np.concatenate([f[1] for f in found])).astype(np.int64)
+
+
+def vectors(texts: list[bytes]) -> np.ndarray:
+    """The unit vectors of texts, one in each row; zero for a text without a letter.
+
+    Each triple is bound once for all texts. The sums are a product of the table of
+    counts and the bound vectors.
+    """
+    counted = [triples_of(text) for text in texts]
+    triples, column = np.unique(np.concatenate([t for t, _ in counted]), return_inverse=True)
+    row = np.repeat(np.arange(len(texts)), [len(t) for t, _ in counted])
+    counts = np.concatenate([c for _, c in counted])
+    total, (first, second, third) = np.zeros((len(texts), DIMENSIONS), np.float32), letter_vectors()
+    for at in range(0, len(triples), BOUND_TOGETHER):
+        t, here = triples[at : at + BOUND_TOGETHER], (column >= at) & (column < at + BOUND_TOGETHER)
+        bound = first[t // SYMBOLS**2] * second[t // SYMBOLS % SYMBOLS]
+        bound *= third[t % SYMBOLS]
+        table = np.zeros((len(texts), len(t)), np.float32)
+        table[row[here], column[here] - at] = counts[here]
+        total += table @ bound
+    return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
+
+
+def in_parts(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """(place of the first, vectors) of a few texts at a time."""
+    for at in range(0, len(texts), TEXTS_TOGETHER):
+        yield at, vectors(texts[at : at + TEXTS_TOGETHER])
 
 
 def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str, np.ndarray]:
@@ -85,9 +112,11 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if (v := vector(text.as_py())) is not None:
-                    sums[lang] = sums.get(lang, 0) + v
+            langs = batch.column(0).to_pylist()
+            for at, found in in_parts(batch.column(1).to_pylist()):
+                for lang, v in zip(langs[at:], found, strict=False):
+                    if v.any():
+                        sums[lang] = sums.get(lang, 0) + v
         yield pa.RecordBatch.from_pydict({"lang": pa.array(list(sums), pa.string()), "profile": pa.array([v.astype(np.float64) for v in sums.values()], pa.list_(pa.float64()))})
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
@@ -98,14 +127,16 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[
     return {r.lang: np.array(r.profile, np.float32) / np.linalg.norm(r.profile) for r in sorted(rows)}
 
 
-def closest(text: bytes | None, names: list[str], profiles: np.ndarray) -> tuple[str, float]:
-    """The language of a text and the cosine to its profile, 0 at least."""
-    v = vector(text) if text and names else None
-    if v is None:
-        return UNKNOWN, 0.0
-    cosines = profiles @ v
-    best = int(np.argmax(cosines))
-    return names[best], min(1.0, max(0.0, float(cosines[best])))
+def closest(texts: list[bytes], names: list[str], profiles: np.ndarray) -> list[tuple[str, float]]:
+    """The language of each text and the cosine to its profile, 0 at least."""
+    if not names:
+        return [(UNKNOWN, 0.0)] * len(texts)
+    out = []
+    for _, found in in_parts(texts):
+        cosines = found @ profiles.T
+        for v, best, row in zip(found, cosines.argmax(axis=1), cosines, strict=True):
+            out.append((names[best], min(1.0, max(0.0, float(row[best])))) if v.any() else (UNKNOWN, 0.0))
+    return out
 
 
 def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
@@ -118,7 +149,7 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFr
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in rows_of(batches):
-            found = [closest(t, names, matrix) for t in texts]
+            found = closest(texts, names, matrix)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([f[0] for f in found]), pa.array([f[1] for f in found])], ["doc_id", "lang_pred", "score"])
 
     return id_and_bytes(docs).mapInArrow(judge, "doc_id long, lang_pred string, score double")
@@ -131,7 +162,7 @@ def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], min_scor
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [closest((t.as_py() or "").encode(), names, matrix) for t in batch.column(place)]
+            found = closest([(t or "").encode() for t in batch.column(place).to_pylist()], names, matrix)
             yield batch.filter(pa.array([name != UNKNOWN and score >= min_score for name, score in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
