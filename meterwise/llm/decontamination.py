@@ -29,6 +29,8 @@ MAX_BENCHMARK_BYTES = 64 << 20
 
 # Words are runs of ASCII letters and digits and of all other non-ASCII characters; letters A to Z count as a to z.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# Places in the table of neighbouring words, and the factor that spreads them.
+PAIRS, SPREAD = 1 << 22, 1_000_003
 NORMAL = bytes(c if WORD.fullmatch(bytes([c])) else 32 for c in bytes(range(256)).lower())
 
 
@@ -48,6 +50,7 @@ class ItemAutomaton:
     items: dict[int, set] = field(default_factory=dict)
     short: dict[int, list[tuple[int, object]]] = field(default_factory=dict)
     shortest: int = 0
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(PAIRS, bool))
 
     @classmethod
     def of(cls, items: list[tuple[object, bytes]], window: int) -> ItemAutomaton:
@@ -60,8 +63,15 @@ class ItemAutomaton:
                 last = made._grow(last, word)
         for item, words in worded:
             made._mark(item, words)
+            numbers = np.array(words, np.int64)
+            made.pairs[made._pair_places(numbers)] = True
         return made
 
+    @staticmethod
+    def _pair_places(words: np.ndarray) -> np.ndarray:
+        """Where the table notes each pair of neighbouring words."""
+        return (words[:-1] * SPREAD + words[1:]) % PAIRS
+
     def _state(self, length: int, steps: dict[int, int], link: int) -> int:
         self.steps.append(steps)
         self.length.append(length)
@@ -104,13 +114,18 @@ class ItemAutomaton:
             self.shortest = min(self.shortest, len(words))
 
     def hits(self, words: list[bytes]) -> tuple[np.ndarray, set]:
-        """Which words stand inside an occurring window, and the items with such windows."""
+        """Which words stand inside an occurring window, and the items with such windows.
+
+        Only stretches in which all neighbours are neighbours in some item, too, can hold
+        a window; just these go through the automaton.
+        """
         known = np.fromiter(map(self.vocabulary.get, words, [-1] * len(words)), np.int64, len(words))
-        edge = np.flatnonzero(np.diff(known >= 0, prepend=False, append=False))
+        apart = (known[1:] < 0) | (known[:-1] < 0) | ~self.pairs[self._pair_places(known)]
+        edge = np.flatnonzero(np.concatenate([[True], apart, [True]]))
         covered, found = np.zeros(len(words) + 1, np.int64), set()
-        for start, end in edge.reshape(-1, 2):
-            if end - start >= self.shortest:
-                self._follow(known[start:end].tolist(), int(start), covered, found)
+        long = np.flatnonzero(np.diff(edge) >= self.shortest) if len(words) else []
+        for start, end in zip(edge[long], edge[np.add(long, 1)], strict=True) if len(long) else ():
+            self._follow(known[start:end].tolist(), int(start), covered, found)
         return np.cumsum(covered)[:-1] > 0, found
 
     def _follow(self, words: list[int], start: int, covered: np.ndarray, found: set) -> None:
