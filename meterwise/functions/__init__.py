@@ -8,7 +8,6 @@ from meterwise.functions.columns import (
     fee_factor,
     normalised_flag,
     ratio,
-    surcharge_factor,
     year_month_label,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "fee_factor",
     "normalised_flag",
     "ratio",
-    "surcharge_factor",
     "year_month_label",
 ]

@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 EXACT = T.DecimalType(24, 6)
 # A trip amount as an exact decimal, for repricing (wide enough for any amount the files carry).
 PRICE = T.DecimalType(20, 6)
+# Means that lie closer together than this share of themselves differ by rounding only:
+# the order in which doubles are added moves them by far less, a single cent by more.
+ROUNDING = 1e-9
+# What a flag is trimmed of.
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def col_of(c: str | Column) -> Column:
@@ -36,6 +41,16 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col_of(num), col_of(den))
 
 
+def clearly_above(a: str | Column, b: str | Column) -> Column:
+    """``a > b``, where values that differ by rounding only are equal; NULL if either is."""
+    return col_of(a) - col_of(b) > F.abs(col_of(b)) * ROUNDING
+
+
+def at_least(a: str | Column, b: str | Column) -> Column:
+    """``a >= b``, where values that differ by rounding only are equal; NULL if either is."""
+    return col_of(b) - col_of(a) <= F.abs(col_of(b)) * ROUNDING
+
+
 def fee_factor(rate: float) -> Column:
     """Exact decimal ``1 - rate``."""
     return F.lit(Decimal(1) - Decimal(str(rate)))
@@ -78,11 +93,6 @@ def cents_net_of_fee(micros: str, amount: str | Column, rate: float) -> Column:
     return F.when(in_range, cents).otherwise((exact * F.lit(100)).cast(T.LongType()))
 
 
-def surcharge_factor(rate: float) -> Column:
-    """Exact decimal ``1 + rate``."""
-    return F.lit(Decimal(1) + Decimal(str(rate)))
-
-
 def amount_net_of_fee(amount: str, rate: float) -> Column:
     """``round(amount * (1 - rate), 2)`` on the exact decimal value of column ``amount``, half away from zero.
 
@@ -97,8 +107,8 @@ def amount_net_of_fee(amount: str, rate: float) -> Column:
 
 
 def normalised_flag(c: str | Column) -> Column:
-    """Store-and-forward flag trimmed and upper-cased; anything but ``Y``/``N`` is NULL."""
-    v = F.upper(F.trim(col_of(c)))
+    """Store-and-forward flag trimmed of white space and upper-cased; anything but ``Y``/``N`` is NULL."""
+    v = F.upper(F.btrim(col_of(c), F.lit(WHITE_SPACE)))
     return F.when(v.isin("Y", "N"), v)
 
 

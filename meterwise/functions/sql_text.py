@@ -91,14 +91,15 @@ def billable_rate_select(source: str, grouped: bool) -> str:
     return f"SELECT {rate} AS overall_trip_rate FROM {source} {where}"
 
 
-def void_ratio_select(source: str) -> str:
-    """Void odds of ``source`` vendor-months at or above the benchmark rate, non-NULL vendors."""
+def void_ratio_select(source: str, null_vendor: bool = False) -> str:
+    """Void odds of ``source`` vendor-months at or above the benchmark rate."""
+    same = "IS NOT DISTINCT FROM" if null_vendor else "="
     return f"""SELECT v.vendor_id, v.month, v.voided, v.non_voided,
        CAST(v.voided AS DOUBLE) / NULLIF(CAST(v.non_voided AS DOUBLE), 0) AS void_ratio
 FROM (SELECT vendor_id, month, COUNT(*) FILTER (WHERE payment_type = 6) AS voided,
              COUNT(*) FILTER (WHERE payment_type <> 6) AS non_voided
       FROM {source} GROUP BY vendor_id, month) v
-JOIN ({billable_rate_select(source, True)}) r ON r.vendor_id = v.vendor_id AND r.month = v.month
+JOIN ({billable_rate_select(source, True)}) r ON r.vendor_id {same} v.vendor_id AND r.month = v.month
 WHERE r.mean_trip_rate >= ({billable_rate_select(source, False)})"""
 
 
@@ -112,9 +113,14 @@ def top_vendors_select(source: str) -> str:
 ) t WHERE rank <= 10"""
 
 
-def top_mean_fare_select(source: str) -> str:
-    """Mean fare per billable trip of ``source`` for each month's ten furthest-driving vendors."""
-    return f"""SELECT f.vendor_id, f.month, f.mean_fare
-FROM (SELECT vendor_id, month, {xsum("total_amount")} / COUNT(*) AS mean_fare
+def top_mean_fare_select(source: str, null_vendor: bool = False) -> str:
+    """Mean fare per billable trip of ``source`` for each month's ten furthest-driving vendors.
+
+    With ``null_vendor`` all ten are there, also the NULL one and those without a billable trip.
+    """
+    join, same = ("LEFT JOIN", "IS NOT DISTINCT FROM") if null_vendor else ("JOIN", "=")
+    return f"""SELECT t.vendor_id, t.month, f.mean_fare
+FROM ({top_vendors_select(source)}) t
+{join} (SELECT vendor_id, month, {xsum("total_amount")} / COUNT(*) AS mean_fare
       FROM {source} WHERE payment_type <> 6 AND trip_distance > 0 GROUP BY vendor_id, month) f
-JOIN ({top_vendors_select(source)}) t ON t.vendor_id = f.vendor_id AND t.month = f.month"""
+ON t.vendor_id {same} f.vendor_id AND t.month = f.month"""

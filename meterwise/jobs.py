@@ -3,15 +3,31 @@
 Each function takes a Spark session and a folder holding the delivered
 Parquet tables (``taxi_trips.parquet`` plus the ``taxi_zones``,
 ``payment_codes`` and ``rate_codes`` lookups) and returns the report as a
-lazy DataFrame. Jobs that write tables write them to a new folder under
-the session's ``spark.checkpoint.dir``.
+DataFrame. Jobs that write tables, and reports that use one grouped result
+several times, write to a new folder under the session's
+``spark.checkpoint.dir`` before they return.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from meterwise.operators import approx, benchmarks, cleaning, raw_reports, earnings, pricing, quality, scenarios, zones
+from pyspark.sql import functions as F
+
+from meterwise.operators import (
+    approx,
+    benchmarks,
+    cleaning,
+    comparisons,
+    corrections,
+    earnings,
+    fleet,
+    pricing,
+    quality,
+    raw_reports,
+    scenarios,
+    usual_fares,
+    zones,
+)
 from meterwise.plans import reports, tables
 from meterwise.plans.workspace import run_folder
 from meterwise.sources import trips as sources
@@ -43,17 +59,13 @@ def zones_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_monthly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All twelve typed monthly frames, stacked (each keeps its ``source_month``)."""
-    frames = sources.scan_delivered_months(raw_records(spark, tables_dir))
-    stacked = None
-    for frame in frames.values():
-        stacked = frame if stacked is None else stacked.unionByName(frame)
-    return stacked
+    """The typed rows of all twelve monthly files, each with its ``source_month``."""
+    year = sources.delivered_year(raw_records(spark, tables_dir))
+    return year.select(*[c for c in year.columns if c != "month"], F.col("month").alias("source_month"))
 
 
 def union_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = sources.scan_delivered_months(raw_records(spark, tables_dir), check_present=False)
-    return sources.union_months(frames)
+    return raw_trips(spark, tables_dir)
 
 
 def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +73,8 @@ def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_monthly_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = sources.scan_delivered_months(raw_records(spark, tables_dir))
-    return tables.load_monthly_trip_files(spark, frames, f"{run_folder(spark, 'trips')}/trips")
+    year = sources.delivered_year(raw_records(spark, tables_dir))
+    return tables.load_trips(spark, year, f"{run_folder(spark, 'trips')}/trips")
 
 
 def clean_trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,6 +278,53 @@ def vendor_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earnings.vendor_share_of_month(clean(spark, tables_dir))
 
 
+# Two views side by side -------------------------------------------------------------------
+
+
+def compare_months_with_january(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.compare_months_with_january(raw_trips(spark, tables_dir))
+
+
+def reconcile_draft_and_final(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.reconcile_draft_and_final(raw_trips(spark, tables_dir))
+
+
+def implausible_trip_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report; the implausible trips themselves are written to a table of their own for review."""
+    trips = clean(spark, tables_dir)
+    fast = cleaning.filter_moving(trips).where(comparisons.is_implausible())
+    fast.write.mode("errorifexists").parquet(f"{run_folder(spark, 'review')}/implausible_trips")
+    return comparisons.implausible_trip_impact(trips)
+
+
+def learn_usual_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = raw_records(spark, tables_dir)
+    return usual_fares.usual_fares(cleaning.clean_trips(sources.trips_from_records(records, extra=["RatecodeID", "fare_amount"])))
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies of a record, equal in every delivered column, count once."""
+    trips = sources.trips_from_records(raw_records(spark, tables_dir).distinct())
+    return fleet.peak_trips_under_way(cleaning.clean_trips(trips))
+
+
+# Trips with an id, and their corrections --------------------------------------------------
+
+
+def trip_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = spark.read.parquet(table_path(tables_dir, "trip_deliveries"))
+    return sources.trips_from_records(records, extra=corrections.DELIVERY_COLUMNS)
+
+
+def merge_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'keyed_trips')}/trips"
+    return corrections.current_trips(corrections.merge_deliveries(spark, trip_deliveries(spark, tables_dir), path))
+
+
+def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.restatement_impact(trip_deliveries(spark, tables_dir))
+
+
 # Zones, payments, quality -----------------------------------------------------------------
 
 

@@ -9,9 +9,9 @@ the year.
 All of it comes from one pass over the trips: one grouped aggregate per
 vendor-month carries the moving trips' sums (and, for the cancellation
 report, the count of cancelled trips; for what-if runs, the same sums
-under card fees). That small table is materialised (written to the
-shared checkpoint folder, or by a report run as its own table) and the
-means are taken from it: the annual means grouped by vendor, the
+under card fees). The means are taken from that small table (which is
+written to the shared checkpoint folder first where its users need
+different columns of it, as Spark would group the trips twice otherwise): the annual means grouped by vendor, the
 benchmark as a global aggregate inlined as a scalar subquery. No value
 travels through Python, and no task ever holds all vendor-months.
 """
@@ -23,14 +23,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import EXACT, ratio
+from meterwise.functions.columns import EXACT, clearly_above, ratio
 from meterwise.functions.sql_text import CLEAN_CTE, TRIP_COLS, TRIPS_CTE, cancelled_above_select, epm_cte
 from meterwise.operators.cleaning import is_cancelled
 from meterwise.operators.earnings import earnings_per_mile
-from meterwise.operators.joins import join_small_side, materialise
+from meterwise.operators.joins import materialise
 from meterwise.operators.pricing import card_fee_amount
 from meterwise.schema import VENDOR_MONTH
 
+
 def earnings_sums(trips: DataFrame, fees: Mapping[str, float] | None = None) -> DataFrame:
     """Per vendor-month, in one grouped pass: exact sums of amount and distance over moving trips
     (``moving_earnings``, ``moving_distance``) and over all trips (``earnings``, ``total_distance``),
@@ -63,7 +64,7 @@ def vendors_above_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
 
     The overall mean is a global aggregate (partial per task, so no task sees
     all vendor-months) inlined as a scalar; the annual means are a grouped
-    aggregate by vendor. ``sums`` is read twice, so pass a materialised table.
+    aggregate by vendor. Both need the same columns of ``sums``, so Spark computes it once.
     A vendor-month with no moving trip has a NULL ratio, which neither mean counts.
     """
     epm = _with_epm(sums, prefix)
@@ -83,7 +84,7 @@ def cancelled_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
     """
     above = (
         vendors_above_from_sums(sums, prefix)
-        .where(F.col("vendor_id").isNotNull() & (F.col("annual_avg") > F.col("overall_avg")))
+        .where(F.col("vendor_id").isNotNull() & (clearly_above("annual_avg", "overall_avg")))
         .select("vendor_id")
     )
     return (
@@ -106,25 +107,24 @@ def vendor_annual_avg(trips: DataFrame) -> DataFrame:
 def attach_overall_avg(trips: DataFrame) -> DataFrame:
     """Per vendor with a moving trip: annual_avg and the overall benchmark.
 
-    The trips are read once into a small vendor-month table, written to the
-    shared checkpoint folder; both means are then taken from that table.
+    The trips are grouped once by vendor and month; both means share that result.
     """
-    return vendors_above_from_sums(materialise(earnings_sums(trips)))
+    return vendors_above_from_sums(earnings_sums(trips))
 
 
 def vendors_above_avg(trips: DataFrame) -> DataFrame:
     """Vendors whose annual average is strictly above the benchmark (NULL vendor included if it is)."""
-    return attach_overall_avg(trips).where(F.col("annual_avg") > F.col("overall_avg"))
+    return attach_overall_avg(trips).where(clearly_above("annual_avg", "overall_avg"))
 
 
 def trips_of_above_avg_vendors(trips: DataFrame) -> DataFrame:
     """Trips (any distance, repeats kept) of non-NULL vendors above the benchmark.
 
-    The vendor list is computed once and joined to the trips as a semi join,
-    broadcast when its size allows.
+    The vendor list meets the trips in a semi join; Spark broadcasts the list if it
+    turns out small enough.
     """
     vendors = vendors_above_avg(trips).where(F.col("vendor_id").isNotNull()).select("vendor_id")
-    return join_small_side(trips, vendors, "vendor_id", "left_semi")
+    return trips.join(vendors, "vendor_id", "left_semi")
 
 
 def cancelled_trips_above_avg(trips: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import EXACT, exact_sum, ratio
+from meterwise.functions.columns import EXACT, at_least, exact_sum, ratio
 from meterwise.functions.sql_text import (
     TRIPS_CTE,
     billable_rate_select,
@@ -83,33 +83,27 @@ def above_rate_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
     """
     bench = sums.agg(F.try_divide(F.sum(f"{prefix}rate_sum"), F.sum("billable"))).scalar()
     return sums.withColumn("mean_trip_rate", F.try_divide(F.col(f"{prefix}rate_sum"), F.col("billable"))).where(
-        (F.col("billable") > 0) & (F.col("mean_trip_rate") >= bench)
+        (F.col("billable") > 0) & at_least("mean_trip_rate", bench)
     )
 
 
 def void_ratio_from_sums(sums: DataFrame, prefix: str = "") -> DataFrame:
-    """Void odds of qualifying vendor-months with a non-NULL vendor, from ``vendor_month_sums``."""
-    return (
-        above_rate_from_sums(sums, prefix)
-        .where(F.col("vendor_id").isNotNull())
-        .select(
-            *VENDOR_MONTH,
-            "voided",
-            "non_voided",
-            ratio(F.col("voided").cast("double"), F.col("non_voided").cast("double")).alias("void_ratio"),
-        )
+    """Void odds of qualifying vendor-months, the NULL vendor's included, from ``vendor_month_sums``."""
+    return above_rate_from_sums(sums, prefix).select(
+        *VENDOR_MONTH,
+        "voided",
+        "non_voided",
+        ratio(F.col("voided").cast("double"), F.col("non_voided").cast("double")).alias("void_ratio"),
     )
 
 
 def top_mean_fare_from_sums(sums: DataFrame, prefix: str = "", n: int = TOP_N) -> DataFrame:
-    """Mean fare per billable trip of each month's ``n`` furthest-driving vendors, from ``vendor_month_sums``."""
-    return (
-        _ranked_by_distance(sums, n)
-        .where(F.col("vendor_id").isNotNull() & (F.col("billable") > 0))
-        .select(
-            *VENDOR_MONTH,
-            F.try_divide(F.col(f"{prefix}fare_sum").cast("double"), F.col("billable")).alias("mean_fare"),
-        )
+    """Mean fare per billable trip of each month's ``n`` furthest-driving vendors, from ``vendor_month_sums``.
+
+    The NULL vendor may be among them; a vendor without a billable trip has a NULL mean.
+    """
+    return _ranked_by_distance(sums, n).select(
+        *VENDOR_MONTH, "billable", F.try_divide(F.col(f"{prefix}fare_sum").cast("double"), F.col("billable")).alias("mean_fare")
     )
 
 
@@ -125,7 +119,7 @@ def vendor_months_above_rate(trips: DataFrame, benchmark: DataFrame | None = Non
     if benchmark is None:
         return above_rate_from_sums(materialise(vendor_month_sums(trips))).select(*VENDOR_MONTH, "mean_trip_rate")
     bench = overall_trip_rate(benchmark).scalar()
-    return mean_trip_rate(trips).where(F.col("mean_trip_rate") >= bench)
+    return mean_trip_rate(trips).where(at_least("mean_trip_rate", bench))
 
 
 def void_counts(trips: DataFrame) -> DataFrame:
@@ -144,7 +138,7 @@ def void_ratio_above_avg(trips: DataFrame, benchmark: DataFrame | None = None) -
     vendor is left out. Zero ratios are kept.
     """
     if benchmark is None:
-        return void_ratio_from_sums(materialise(vendor_month_sums(trips)))
+        return void_ratio_from_sums(materialise(vendor_month_sums(trips))).where("vendor_id IS NOT NULL")
     qualifying = vendor_months_above_rate(trips, benchmark).select(*VENDOR_MONTH)
     return (
         void_counts(trips)
@@ -194,7 +188,8 @@ def top_vendors_mean_fare(trips: DataFrame, n: int = TOP_N, ranking_trips: DataF
     trip gives no row; a NULL vendor is left out.
     """
     if ranking_trips is None:
-        return top_mean_fare_from_sums(vendor_month_sums(trips), n=n)
+        top = top_mean_fare_from_sums(vendor_month_sums(trips), n=n)
+        return top.where("vendor_id IS NOT NULL AND billable > 0").drop("billable")
     top = top_vendors_by_distance(ranking_trips, n).select(*VENDOR_MONTH)
     return mean_fare_per_trip(trips).join(top, VENDOR_MONTH, "left_semi")
 

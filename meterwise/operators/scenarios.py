@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import EXACT, PRICE, amount_micros, cents_net_of_fee, ratio
+from meterwise.functions.columns import EXACT, PRICE, amount_micros, cents_net_of_fee, clearly_above, ratio
 from meterwise.functions.sql_text import (
     CLEAN_CTE,
     FEE_CTE,
@@ -90,7 +90,7 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
     repriced sum for every rate is a column of the same aggregate. The
     per-rate vendor-month ratios are unpivoted into a small table, written to
     the shared checkpoint folder, and averaged per rate and vendor and per
-    rate; the per-rate benchmarks (one row per rate) meet the vendor rows in a
+    rate; the per-rate benchmarks (one row per rate of ``rates``, so they are broadcast) meet the vendor rows in a
     join on the rate.
     """
     amount = F.col("total_amount").try_cast(PRICE)
@@ -123,8 +123,8 @@ def card_fee_sweep(trips: DataFrame, rates: Sequence[float] = SWEEP_RATES) -> Da
     return (
         long.groupBy("rate", "vendor_id")
         .agg(F.avg("epm").alias("annual_avg"))
-        .join(overall, "rate")
-        .withColumn("above", F.col("annual_avg") > F.col("overall_avg"))
+        .join(F.broadcast(overall), "rate")
+        .withColumn("above", clearly_above("annual_avg", "overall_avg"))
         .select("rate", "vendor_id", "annual_avg", "overall_avg", "above")
     )
 

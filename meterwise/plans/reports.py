@@ -92,7 +92,10 @@ def final_report_run(spark: SparkSession, trips: DataFrame, out_dir: str, rate:
 
 
 def draft_reports(sums: DataFrame) -> dict[str, DataFrame]:
-    """The six raw-trip reports, in long form, from ``vendor_month_sums(trips, {"surcharge_": rate})``."""
+    """The six raw-trip reports, in long form, from ``vendor_month_sums(trips, {"surcharge_": rate})``.
+
+    Every vendor counts, the NULL one too; a value whose divisor is 0 is NULL.
+    """
     out = {}
     for prefix in ("", "surcharge_"):
         rate = sums.where(F.col("billable") > 0).select(
@@ -137,10 +140,10 @@ FINAL_REPORT_RUN_SQL = (
 DRAFT_REPORT_RUN_SQL = f"WITH {TRIPS_CTE}, {SURCHARGE_CTE} " + " UNION ALL ".join(
     [
         _long_sql("mean_trip_rate", billable_rate_select("trips", True), "mean_trip_rate", None),
-        _long_sql("void_ratio", void_ratio_select("trips"), "void_ratio", None),
-        _long_sql("top_mean_fare", top_mean_fare_select("trips"), "mean_fare", None),
+        _long_sql("void_ratio", void_ratio_select("trips", True), "void_ratio", None),
+        _long_sql("top_mean_fare", top_mean_fare_select("trips", True), "mean_fare", None),
         _long_sql("surcharge_mean_trip_rate", billable_rate_select("sur", True), "mean_trip_rate", None),
-        _long_sql("surcharge_void_ratio", void_ratio_select("sur"), "void_ratio", None),
-        _long_sql("surcharge_top_mean_fare", top_mean_fare_select("sur"), "mean_fare", None),
+        _long_sql("surcharge_void_ratio", void_ratio_select("sur", True), "void_ratio", None),
+        _long_sql("surcharge_top_mean_fare", top_mean_fare_select("sur", True), "mean_fare", None),
     ]
 )

@@ -17,14 +17,15 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Where the session names none, a folder under the SQL warehouse (the
-    session's shared table storage) becomes the checkpoint folder.
+    A cluster must name it in ``spark.checkpoint.dir``. A local session, whose tasks
+    all share one disk, may leave it out; its SQL warehouse is used then.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -53,6 +53,10 @@ TRIP_SCHEMA = T.StructType([T.StructField(c, COLUMN_TYPES[c], c != "month") for
 # The rate code is a double in the trip files and is kept as one, so no stored value is altered.
 OPTIONAL_COLUMNS: dict[str, tuple[str, T.DataType]] = {
     "RatecodeID": ("rate_code", T.DoubleType()),
+    "fare_amount": ("fare_amount", T.DoubleType()),
+    "trip_id": ("trip_id", T.LongType()),
+    "delivery": ("delivery", T.IntegerType()),
+    "withdrawn": ("withdrawn", T.BooleanType()),
 }
 
 # Group key of the vendor-month reports.

@@ -2,11 +2,11 @@
 
 from meterwise.sources.trips import (
     MissingInputError,
+    delivered_year,
     monthly_paths,
     period_row_counts,
     read_trips,
     register_period_views,
-    scan_delivered_months,
     scan_monthly_files,
     tag_source_month,
     trips_from_records,
@@ -15,11 +15,11 @@ from meterwise.sources.trips import (
 
 __all__ = [
     "MissingInputError",
+    "delivered_year",
     "monthly_paths",
     "period_row_counts",
     "read_trips",
     "register_period_views",
-    "scan_delivered_months",
     "scan_monthly_files",
     "tag_source_month",
     "trips_from_records",

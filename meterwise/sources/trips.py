@@ -111,40 +111,19 @@ def monthly_paths(template: str, months: Iterable[int] = YEAR_MONTHS) -> dict[in
     return {m: template.format(month=m) for m in months}
 
 
-def scan_delivered_months(
-    records: DataFrame,
-    months: Iterable[int] = YEAR_MONTHS,
-    month_column: str = FILE_MONTH,
-    check_present: bool = True,
-) -> dict[int, DataFrame]:
-    """One typed frame per month of a delivered table whose ``month_column`` names each row's file.
+def delivered_year(records: DataFrame, months: Iterable[int] = YEAR_MONTHS) -> DataFrame:
+    """The year table of a delivered table whose ``file_month`` column names each row's file.
 
-    Each month is a filter on the file-month column, which reaches the Parquet
-    scan. With ``check_present`` one small grouped pass over that single column
-    verifies that every month was delivered, and a missing one is an error
-    naming it.
+    One scan reads all months. A grouped pass over that single column checks first
+    that every month was delivered; a missing one is an error naming it.
     """
     months = list(months)
-    actual = _resolve(records, month_column)
-    if actual is None:
-        raise MissingInputError(f"trip records: required column {month_column!r} is missing")
-    typed_columns(records, "trip records")
-    if check_present:
-        present = {
-            r[0]
-            for r in records.where(F.col(f"`{actual}`").isin(months))
-            .groupBy(F.col(f"`{actual}`"))
-            .count()
-            .select(f"`{actual}`")
-            .collect()
-        }
-        missing = [m for m in months if m not in present]
-        if missing:
-            raise MissingInputError(f"monthly file missing for month(s) {missing}")
-    return {
-        m: _typed_month(records.where(F.col(f"`{actual}`") == m), m, f"month {m}")
-        for m in months
-    }
+    trips = trips_from_records(records).where(F.col("month").isin(months))
+    present = {r.month for r in trips.select("month").distinct().collect()}
+    missing = [m for m in months if m not in present]
+    if missing:
+        raise MissingInputError(f"monthly file missing for month(s) {missing}")
+    return trips
 
 
 def union_months(frames: Mapping[int, DataFrame]) -> DataFrame:

@@ -36,6 +36,6 @@ def scratch():
 def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the delivered tables of ``tables_dir`` as views."""
     con = duckdb.connect()
-    for t in ("taxi_trips", "taxi_zones", "payment_codes", "rate_codes"):
+    for t in ("taxi_trips", "trip_deliveries", "taxi_zones", "payment_codes", "rate_codes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con

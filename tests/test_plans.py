@@ -44,7 +44,7 @@ def test_cancellations_are_counted_in_the_benchmark_pass(spark, data_dir):
 
 
 def test_the_benchmark_is_a_global_aggregate_not_a_whole_table_window(spark, data_dir):
-    for name in ("cancelled_trips_above_avg", "attach_overall_avg", "void_ratio_above_avg", "estimate_top_pickup_zones"):
+    for name in ("cancelled_trips_above_avg", "void_ratio_above_avg", "estimate_top_pickup_zones"):
         plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
         # The trips were read once into the materialised table; the report reads only that.
         assert "FileScan parquet" not in plan, name

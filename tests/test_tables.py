@@ -57,7 +57,7 @@ def test_missing_month_or_column_is_named(spark, scratch):
 def test_delivered_table_missing_month_is_named(spark, data_dir):
     records = spark.read.parquet(f"{data_dir}/sf0.001/taxi_trips.parquet").where("file_month <> 5")
     with pytest.raises(sources.MissingInputError, match=r"\[5\]"):
-        sources.scan_delivered_months(records)
+        sources.delivered_year(records)
 
 
 def test_reloading_replaces_months_and_never_duplicates(spark, scratch):
@@ -82,6 +82,13 @@ def test_restating_a_month_touches_only_that_month(spark, scratch):
     assert len(month2) == 3 and all(r.total_amount is not None for r in month2)
 
 
+def test_an_empty_redelivery_empties_the_month(spark, scratch):
+    table, df = f"{scratch}/trips", trips_df(spark, GOLDEN)
+    tables.load_trips(spark, df, table)
+    left = tables.replace_month(spark, table, 2, df.where("false"))
+    assert sorted(left.collect(), key=str) == sorted(df.where("month = 1").collect(), key=str)
+
+
 def test_cleaning_job_quarantines_every_rejected_row(spark, scratch):
     out = tables.clean_trip_table(spark, trips_df(spark, GOLDEN), f"{scratch}/clean")
     assert out.clean.count() + out.quarantine.count() == len(GOLDEN)
