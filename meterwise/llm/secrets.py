@@ -44,8 +44,10 @@ def learn_ratios(samples: DataFrame) -> list[float]:
     Without samples of both kinds all ratios
     are 0, so nothing is reported. What comes back has a fixed size.
     """
-    pairs = samples.where("string is not null").select("is_random", F.explode(transitions(F.col("string"))).alias("pair"))
-    counts = pairs.groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")).collect()
+    neighbours = F.regexp_extract_all("string", F.lit("(?s)(?=(..))"), F.lit(1))
+    pairs = samples.where("string is not null").select("is_random", F.explode(neighbours).alias("two"))
+    place = F.instr(F.lit(ALPHABET), F.substring("two", 1, 1)) * WIDTH + F.instr(F.lit(ALPHABET), F.substring("two", 2, 1))
+    counts = pairs.groupBy(place.alias("pair")).agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")).collect()
     seen = {r.pair: (r.random, r.ordinary) for r in counts}
     if not all(sum(c[k] for c in seen.values()) for k in (0, 1)):
         return [0.0] * WIDTH**2
