@@ -21,22 +21,19 @@ LONGEST_WORD = 16
 
 
 def anchors(hashes: Column, length: int = LENGTH, inner: int = INNER) -> Column:
-    """The anchors of an array of word hashes, in order: structs of ``at`` (from 0) and ``hash``."""
+    """For each k-mer of an array of word hashes, in order, its hash if it is an anchor and null if not."""
 
-    def at(x: Column, i: Column, pieces: int) -> list[Column]:
-        return [x, *(F.get(hashes, i + j) for j in range(1, pieces))]
+    def of(words: Column) -> Column:
+        def anchor(i: Column) -> Column:
+            kmer = [F.get(words, i + j) for j in range(length)]
+            pieces = kmer if inner == 1 else [F.xxhash64(*kmer[j : j + inner]) for j in range(length - inner + 1)]
+            closed = F.least(pieces[0], pieces[-1]) <= F.least(*pieces[:-1]) if len(pieces) > 2 else F.lit(True)
+            return F.when(closed, F.xxhash64(*kmer))
 
-    def piece(x: Column, i: Column, j: int) -> Column:
-        words = at(x, i, length)[j : j + inner]
-        return words[0] if inner == 1 else F.xxhash64(*words)
+        return F.transform(F.sequence(F.lit(0), F.size(words) - length), anchor)
 
-    def anchor(x: Column, i: Column) -> Column:
-        pieces = [piece(x, i, j) for j in range(length - inner + 1)]
-        closed = F.least(pieces[0], pieces[-1]) <= F.least(*pieces) if len(pieces) > 1 else F.lit(True)
-        whole = i + length <= F.size(hashes)
-        return F.when(whole & closed, F.struct(i.alias("at"), F.xxhash64(*at(x, i, length)).alias("hash")))
-
-    return F.filter(F.transform(hashes, anchor), F.isnotnull)
+    # As a variable of a function the array is read once, not once for each word.
+    return F.when(F.size(hashes) >= length, F.transform(F.array(hashes), of)[0]).otherwise(F.array().cast("array<bigint>"))
 
 
 def word_hashes(text: Column) -> Column:
@@ -51,7 +48,8 @@ def smallest_anchors(hashes: Column) -> Column:
     A text without an anchor has the hash of all its words, one without words an
     empty fingerprint.
     """
-    kept = F.slice(F.sort_array(F.array_distinct(anchors(hashes)["hash"])), 1, KEPT)
+    first = F.slice(F.sort_array(F.array_distinct(anchors(hashes))), 1, KEPT + 1)  # a null may lead
+    kept = F.slice(F.array_compact(first), 1, KEPT)
     whole = F.array(F.xxhash64(hashes))
     return F.transform(F.array(kept), lambda k: F.when((F.size(k) == 0) & (F.size(hashes) > 0), whole).otherwise(k))[0]
 

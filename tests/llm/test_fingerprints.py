@@ -34,11 +34,12 @@ def test_edits_and_likeness(spark):
 def test_anchors_have_their_smallest_piece_at_an_edge(spark, length, inner):
     values = [(5 * k * k + 3 * k) % 101 for k in range(60)]
     df = spark.createDataFrame([(values,)], "h array<long>")
-    found = df.select(anchors(F.col("h"), length, inner)["at"]).first()[0]
+    found = df.select(anchors(F.col("h"), length, inner)).first()[0]
     hashes = F.array(*(F.xxhash64(*(F.lit(v).cast("long") for v in values[i : i + inner])) for i in range(len(values) - inner + 1)))
     pieces = values if inner == 1 else df.select(hashes).first()[0]
     windows = {i: pieces[i : i + length - inner + 1] for i in range(len(values) - length + 1)}
-    assert found == [i for i, w in windows.items() if min(w) in (w[0], w[-1])]
+    assert len(found) == len(windows)
+    assert [i for i, h in enumerate(found) if h is not None] == [i for i, w in windows.items() if min(w) in (w[0], w[-1])]
 
 
 @pytest.mark.parametrize("parts", [1, 3, 50])
