@@ -6,7 +6,8 @@ rank to each, and the ranks of a suffix and of the one ``n`` lines further on
 give the order by ``2n`` lines. Suffixes with equal rank share their first
 lines, so they are one interval of the suffix array with a common prefix at
 least that long. Sorting stops at ``min_lines``: a longer order would not
-change which lines lie in a repeated run. A suffix whose rank is its own has
+change which lines lie in a repeated run. For runs of every length, the
+default, that is the order by the first line. A suffix whose rank is its own has
 no copy at any greater depth and drops out at once, which leaves few rows.
 
 All copies but the first of each interval are marked; marked stretches that
@@ -50,7 +51,7 @@ def ranked(suffixes: DataFrame, depth: int, step: int) -> DataFrame:
     return pairs.join(order, ["head", "tail"]).select("doc_id", "seq", "line", "last_line", "rank")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Maximal runs of lines that repeat earlier ones: ``doc_id``, ``first_line``, ``last_line`` (from 0)."""
     suffixes, depth = shared_lines(docs), 1
     while depth < min_lines:
@@ -65,11 +66,12 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return runs.groupBy("doc_id", "run").agg(F.min("line").alias("first_line"), F.max("last_line").alias("last_line")).drop("run")
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """All documents in their own columns, ``text`` without the runs that repeat earlier ones.
 
     A run is ``min_lines`` lines or more that stand in a row before, in a document
-    with a smaller doc_id or further up in the same one. Lines are compared without
+    with a smaller doc_id or further up in the same one; one line is enough unless
+    more are asked for. Lines are compared without
     surrounding spaces; lines without text do not count, and go only from within a
     deleted run. A run that overlaps its own first copy is a copy from its second
     line on. Null and short texts and rows without doc_id stay as they are; a text

@@ -44,6 +44,12 @@ def test_runs_are_maximal(spark):
     assert [tuple(r) for r in repeated_runs(docs, 3).collect()] == [(2, 1, 5)]
 
 
+def test_single_lines_and_short_copies_go(spark):
+    long = " ".join(f"word{i}" for i in range(137))
+    docs = documents(spark, [(1, f"top\n{long}\nend"), (2, f"own\n{long}\nmore"), (3, "two\nlines"), (4, "two\nlines"), (5, long)])
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: f"top\n{long}\nend", 2: "own\nmore", 3: "two\nlines", 4: "", 5: ""}
+
+
 def test_odd_tables(spark):
     same = "a\nb\nc\nd"
     docs = documents(spark, [(None, same), (1, same), (1, same), (2, same)])
