@@ -30,7 +30,7 @@ SEED = 7
 PIECE = 1 << 20
 # Texts whose vectors are summed together, and triples bound at a time for them.
 TEXTS_TOGETHER, BOUND_TOGETHER = 256, 2048
-# Labelled documents that profiles are learnt from, at about this many.
+# Labelled documents of each language that its profile is learnt from, at about this many.
 SAMPLE_DOCUMENTS = 20_000
 UNKNOWN = "und"
 
@@ -101,13 +101,16 @@ def in_parts(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
 def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str, np.ndarray]:
     """A unit profile for each ``lang`` of documents with known language.
 
-    Learns from about ``sample`` documents, chosen by a hash of their text. Rows
-    without language or letters are left out. What comes back is one vector for
-    each language.
+    Learns from about ``sample`` documents of each language, chosen by a hash of
+    their doc_id and text, and from all of a language that has no more, so a rare
+    one is learnt however large the table is. Rows without language or letters are
+    left out. What comes back is one vector for each language.
     """
-    known = labelled.where("lang is not null and text is not null").select("lang", F.col("text").cast("binary").alias("text"))
-    share = min(1.0, sample / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    known = labelled.where("lang is not null and text is not null")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(1 << 40)
+    drawn = known.select("lang", F.col("text").cast("binary").alias("text"), draw.alias("draw"))
+    known = drawn.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("size") < sample).select("lang", "text")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterwise.llm.jobs import document_languages, read_documents
@@ -29,3 +30,12 @@ def test_odd_texts_are_undetermined(spark):
     assert kept.schema == docs.schema and kept.count() == 3
     assert learn_profiles(docs) == {}
     assert {r.lang_pred for r in predict_language(docs, {}).collect()} == {"und"}
+
+
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    common = [(i, f"the {chr(97 + i % 26) * (i % 5 + 1)} old mills", "en") for i in range(3000)]
+    rare = [(5000 + i, f"où est la forêt {i}", "fr") for i in range(5)]
+    docs = spark.createDataFrame([(i, t, lang, *[None] * 8) for i, t, lang in common + rare], SCHEMA)
+    few, every = learn_profiles(docs, sample=20), learn_profiles(docs)
+    assert set(few) == {"en", "fr"}
+    assert few["fr"] == pytest.approx(every["fr"], abs=1e-6) and few["en"] != pytest.approx(every["en"], abs=1e-6)
