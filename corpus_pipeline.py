@@ -16,13 +16,14 @@ from meterwise.llm.near_copies import without_near_copies
 from meterwise.llm.repeated_lines import without_repeated_lines
 from meterwise.llm.text import saved
 
-# How close a text must be to a known language. Texts of a few words in that language lie above it, noise below.
-MIN_LANGUAGE_SCORE = 0.05
+# How close a text must be to a known language, by its number of letters. Random letters come closer the more there
+# are, and so do texts in the language, which lie above these scores. Below 30 letters the two overlap, and texts stay.
+MIN_LANGUAGE_SCORES = {30: 0.05, 100: 0.15, 1000: 0.17, 10_000: 0.22}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; null texts and texts without letters go."""
-    return in_known_language(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
+    """Documents in a language that the labelled ones teach; null texts, texts without letters and noise go."""
+    return in_known_language(docs, learn_profiles(docs), MIN_LANGUAGE_SCORES)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -54,9 +54,14 @@ def letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.roll(own, 2, axis=1), np.roll(own, 1, axis=1), own
 
 
+def symbols_of(text: bytes) -> np.ndarray:
+    """The symbol of each character of a text."""
+    return symbols()[np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)]
+
+
 def triples_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The distinct letter triples of a text and how often each occurs; none without a letter."""
-    codes = symbols()[np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)]
+    codes = symbols_of(text)
     if not codes.any():
         return np.zeros(0, np.int32), np.zeros(0, np.int64)
     codes = codes[(codes > 0) | (np.concatenate([[1], codes[:-1]]) > 0)]
@@ -158,14 +163,31 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFr
     return id_and_bytes(docs).mapInArrow(judge, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float) -> DataFrame:
-    """The documents, in their own columns, whose text is at least ``min_score`` close to a profile."""
+def least_score(text: bytes, min_scores: dict[int, float]) -> float:
+    """The score that a text needs, by its number of letters.
+
+    ``min_scores`` has the scores for some numbers of letters, in ascending order;
+    between them the score rises with the logarithm, beyond them it stays.
+    """
+    letters = max(1, np.count_nonzero(symbols_of(text)))
+    return float(np.interp(np.log(letters), np.log(list(min_scores)), list(min_scores.values())))
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float | dict[int, float]) -> DataFrame:
+    """The documents, in their own columns, whose text is close enough to a profile.
+
+    ``min_score`` is one score for all texts or scores by number of letters, as
+    ``least_score`` takes them.
+    """
     names, matrix = list(profiles), np.array(list(profiles.values()), np.float32)
     place = docs.columns.index("text")
+    min_scores = min_score if isinstance(min_score, dict) else {1: min_score}
+    enough = max(min_scores.values())
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = closest([(t or "").encode() for t in batch.column(place).to_pylist()], names, matrix)
-            yield batch.filter(pa.array([name != UNKNOWN and score >= min_score for name, score in found], pa.bool_()))
+            texts = [(t or "").encode() for t in batch.column(place).to_pylist()]
+            found = zip(texts, closest(texts, names, matrix), strict=True)
+            yield batch.filter(pa.array([name != UNKNOWN and (score >= enough or score >= least_score(text, min_scores)) for text, (name, score) in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,7 +1,13 @@
 """The corpus pipeline: each stage keeps the documents' columns and what it should, and whole runs end well on odd tables."""
 
+import os
+import random
+from string import ascii_lowercase
+
 import corpus_pipeline
-from tests.llm.documents import frame, rows
+from meterwise.llm.jobs import held_out, read_documents
+from meterwise.llm.language import in_known_language, learn_profiles
+from tests.llm.documents import SCHEMA, frame, rows
 
 ITEM = "Seven wise crows sat on the old mill counting every passing cart and never once agreed on the number."
 
@@ -26,3 +32,15 @@ def test_run_over_an_empty_table(spark, scratch):
     frame(spark, rows()).limit(0).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_noise_of_any_length_goes_and_held_out_texts_stay(spark):
+    docs = read_documents(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    profiles = learn_profiles(docs.where(~held_out()))
+    texts = docs.where(held_out())
+    assert in_known_language(texts, profiles, corpus_pipeline.MIN_LANGUAGE_SCORES).count() == texts.count()
+    # Random letters made up for the test, in one piece and in words.
+    rng = random.Random(1)
+    noise = ["".join(rng.choices(letters, k=size)) for size in (100, 300, 1000, 3000, 10_000) for letters in (ascii_lowercase, ascii_lowercase + 5 * " ") for _ in range(20)]
+    made_up = spark.createDataFrame([(i, t, *[None] * 9) for i, t in enumerate(noise)], SCHEMA)
+    assert in_known_language(made_up, profiles, corpus_pipeline.MIN_LANGUAGE_SCORES).count() <= 0.02 * len(noise)
