@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.text import WORD_PATTERN, saved
@@ -97,6 +97,11 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     return best
 
 
+def words_in(text: str) -> Column:
+    """The words of a text, 0 if null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
 def mix(docs: DataFrame, share: float = 1.5, max_copies: int = 2, seed: int = 42, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """How much of every document the mix takes.
 
@@ -111,7 +116,7 @@ def mix(docs: DataFrame, share: float = 1.5, max_copies: int = 2, seed: int = 42
         docs.select(
             F.col("doc_id"),
             F.col("source").cast("string").alias("source"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+            words_in("text").alias("size"),
             F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
         ).withColumn("part", F.pmod(F.shiftrightunsigned("draw", 40), F.lit(PARTS)).cast("int")),
         "document_sizes",
@@ -146,7 +151,15 @@ def mix(docs: DataFrame, share: float = 1.5, max_copies: int = 2, seed: int = 42
 
 
 def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents of a mix (a result of ``mix``), each as often as it is taken, with all their columns."""
-    chosen = mixed.where("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(chosen, F.col("doc_id") == F.col("_mixed_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_mixed_id", "_copies", "_copy")
+    """The documents of a mix (a result of ``mix``), each as often as it is taken, with all their columns.
+
+    Rows find their copies by doc_id, source and size, null like any other value.
+    Rows alike in all three share theirs out evenly, in the order of a hash of the
+    text, so as many words come out as were planned.
+    """
+    alike = mixed.groupBy(F.xxhash64("doc_id", "source", "size").alias("_alike")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0")
+    keyed = docs.withColumn("_alike", F.xxhash64("doc_id", F.col("source").cast("string"), words_in("text")))
+    place = F.row_number().over(Window.partitionBy("_alike").orderBy(F.xxhash64("text")))
+    joined = keyed.join(alike, "_alike").withColumn("_place", place)
+    copies = F.expr("int(_copies div _rows) + int(_place <= _copies % _rows)")
+    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)

@@ -1,9 +1,11 @@
 """Mixing: targets by hand, budgets against all subsets, and what the mix promises."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterwise.llm.mixing import fill, mix, mixed_documents, source_targets
 from tests.llm.documents import SCHEMA, frame, rows
@@ -56,6 +58,14 @@ def test_mixed_documents_repeat_as_taken(spark):
     assert out.count() == mixed.selectExpr("sum(copies)").first()[0]
 
 
+def test_rows_without_or_with_the_same_doc_id_come_out_as_planned(spark):
+    data = [(i, " ".join(f"w{k}" for k in range(n)), None, s) for i, n, s in [(None, 3, "a"), (None, 3, "a"), (None, 5, None), (1, 4, "a"), (1, 4, "b"), (1, 9, "b"), (2, 7, "b"), (2, 7, "b"), (3, 6, None)]]
+    docs = frame(spark, data)
+    mixed = mix(docs)
+    planned = {(r.doc_id, r.source, r["size"]): r.n for r in mixed.groupBy("doc_id", "source", "size").agg(F.sum("copies").alias("n")).collect() if r.n}
+    assert Counter((r.doc_id, r.source, len(r.text.split())) for r in mixed_documents(docs, mixed).collect()) == planned
+
+
 def test_odd_tables(spark):
     assert mix(frame(spark, rows()).limit(0)).count() == 0
     docs = spark.createDataFrame([(i, t, None, s, *[None] * 7) for i, t, s in [(None, "a b", None), (1, "a b", "x"), (1, "a b", "x"), (2, None, "y")]], SCHEMA)
