@@ -14,19 +14,75 @@ from pyspark.sql import functions as F
 # Spellings that count as one, each with the one that stands for both.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
+    "acknowledgements": "acknowledgments",
     "analogue": "analog",
+    "analyse": "analyze",
+    "artefact": "artifact",
+    "artefacts": "artifacts",
+    "authorisation": "authorization",
+    "authorisations": "authorizations",
     "authorise": "authorize",
     "authorised": "authorized",
+    "authorises": "authorizes",
+    "authorising": "authorizing",
     "behaviour": "behavior",
+    "calibre": "caliber",
+    "cancelled": "canceled",
+    "capitalisations": "capitalizations",
+    "catalogue": "catalog",
+    "categorise": "categorize",
+    "centre": "center",
     "copyright owner": "copyright holder",
+    "copyright owners": "copyright holders",
+    "defence": "defense",
+    "emphasised": "emphasized",
     "favour": "favor",
+    "favourite": "favorite",
+    "fulfil": "fulfill",
+    "fulfilment": "fulfillment",
+    "honour": "honor",
+    "initialise": "initialize",
+    "judgement": "judgment",
+    "judgements": "judgments",
+    "labelled": "labeled",
+    "labelling": "labeling",
+    "labour": "labor",
     "licence": "license",
     "licenced": "licensed",
     "licences": "licenses",
+    "licencing": "licensing",
+    "maximise": "maximize",
+    "modelled": "modeled",
+    "modelling": "modeling",
+    "non commercial": "noncommercial",
     "non infringement": "noninfringement",
+    "offence": "offense",
+    "offences": "offenses",
+    "optimise": "optimize",
     "organisation": "organization",
+    "organisations": "organizations",
+    "organise": "organize",
     "per cent": "percent",
+    "practise": "practice",
+    "programme": "program",
+    "programmes": "programs",
+    "realise": "realize",
+    "recognise": "recognize",
+    "recognised": "recognized",
+    "signalling": "signaling",
     "sub license": "sublicense",
+    "sub licensed": "sublicensed",
+    "sub licenses": "sublicenses",
+    "sub licensing": "sublicensing",
+    "sublicence": "sublicense",
+    "sublicenced": "sublicensed",
+    "sublicences": "sublicenses",
+    "sublicencing": "sublicensing",
+    "utilisation": "utilization",
+    "whilst": "while",
+    "wilful": "willful",
+    "wilfull": "willful",
+    "wilfully": "willfully",
 }
 COPYRIGHT_LINE = r"(?im)^\W*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved).*$"
 

@@ -1,6 +1,6 @@
 """Licence scans: the same terms in other clothes, and texts that only look alike."""
 
-from meterwise.llm.licences import recognise_licences
+from meterwise.llm.licences import SPELLINGS, recognise_licences
 
 TERMS = "Permission is granted to use this work, provided that the licence and every acknowledgement stay in place. NO WARRANTY of non-infringement."
 KNOWN = [("Example", f"Copyright (c) 2001 First Holder\n\n{TERMS}"), ("Zebra", TERMS), ("Other", "Other terms."), ("Empty", None)]
@@ -22,3 +22,12 @@ def test_layout_spelling_and_holders_do_not_count(spark):
     found = sorted(((r.doc_id, r.licence) for r in got.collect()), key=str)
     assert found == sorted([(1, "Example"), (2, "Example"), (3, "Example"), (4, None), (5, None), (6, None), (6, "Other"), (None, "Other")], key=str)
     assert recognise_licences(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_usual_spellings_are_one(spark):
+    pairs = [("sublicence", "sublicense"), ("sub-licence", "sublicense"), ("authorisation", "authorization"), ("judgement", "judgment"), ("wilful", "willful"), ("Non-Commercial", "NonCommercial")]
+    pairs += SPELLINGS.items()
+    texts = spark.createDataFrame([(i, f"No {other} here.") for i, (other, _) in enumerate(pairs)], "doc_id long, text string")
+    known = spark.createDataFrame([(usual.lower(), f"No {usual} here.") for _, usual in pairs], "licence string, text string")
+    found = {r.doc_id: r.licence for r in recognise_licences(texts, known).collect()}
+    assert found == {i: usual.lower() for i, (_, usual) in enumerate(pairs)}
