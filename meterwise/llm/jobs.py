@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.byte_pairs import round_trip
 from meterwise.llm.decontamination import leaks
+from meterwise.llm.filter_audit import audit_filters, failing
 from meterwise.llm.fingerprints import fingerprint_documents
 from meterwise.llm.language import learn_profiles, predict_language
 from meterwise.llm.mixing import mix
 from meterwise.llm.near_copies import near_copy_groups
+from meterwise.llm.ranked_search import search
 from meterwise.llm.repeated_lines import without_repeated_lines
 from meterwise.llm.repeated_passages import without_repeated_passages
 from meterwise.llm.secrets import labelled_strings, learn_ratios, scan_secrets
@@ -65,3 +70,20 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What of each document stands in the benchmark."""
     return leaks(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def document_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token ids of each document and the text they decode to, as digests; by default with the lower-case word tokenizer."""
+    return round_trip(read_documents(spark, tables_dir), tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, for each language."""
+    docs = read_documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return audit_filters(docs.select("doc_id", F.col("lang").alias("part")), failing(docs), labels)
+
+
+def document_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
