@@ -106,6 +106,13 @@ def amount_net_of_fee(amount: str, rate: float) -> Column:
     return F.when(in_range, cents.cast(T.DoubleType()) / F.lit(100.0)).otherwise(exact)
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970 on the wall clock, from the fields of ``ts``, so that no session time zone can move them."""
+    c = col_of(ts)
+    minutes = (F.datediff(c, F.lit("1970-01-01")).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def normalised_flag(c: str | Column) -> Column:
     """Store-and-forward flag trimmed of white space and upper-cased; anything but ``Y``/``N`` is NULL."""
     v = F.upper(F.btrim(col_of(c), F.lit(WHITE_SPACE)))

@@ -20,12 +20,16 @@ from meterwise.operators import (
     comparisons,
     corrections,
     earnings,
+    earnings_cube,
     fleet,
+    forecasts,
     pricing,
     quality,
     raw_reports,
+    routes,
     scenarios,
     usual_fares,
+    waiting,
     zones,
 )
 from meterwise.plans import reports, tables
@@ -308,6 +312,12 @@ def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.peak_trips_under_way(cleaning.clean_trips(trips))
 
 
+def cancellations_under_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies of a record, equal in every delivered column, count once."""
+    trips = sources.trips_from_records(raw_records(spark, tables_dir).distinct())
+    return fleet.cancellations_under_load(cleaning.clean_trips(trips))
+
+
 # Trips with an id, and their corrections --------------------------------------------------
 
 
@@ -367,6 +377,28 @@ def vendor_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.vendor_zone_coverage(clean(spark, tables_dir))
 
 
+def like_for_like_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.like_for_like_earnings(clean(spark, tables_dir))
+
+
+def zone_worth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.zone_worth(clean(spark, tables_dir))
+
+
+def wait_for_next_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return waiting.wait_for_next_fare(clean(spark, tables_dir))
+
+
+def forecast_hourly_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick-ups to expect in the last quarter, from every delivered trip of the first nine months."""
+    return forecasts.forecast_hourly_pickups(raw_trips(spark, tables_dir))
+
+
+def trip_earnings_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'earnings_cube')}/trip_earnings"
+    return earnings_cube.write_earnings_cube(spark, clean(spark, tables_dir), zones_table(spark, tables_dir), path)
+
+
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_trip_records(raw_trips(spark, tables_dir))
 

@@ -1,4 +1,4 @@
-"""How many taxis a vendor seems to run: the most trips it has under way at one moment.
+"""How busy vendors are: the most trips they have under way at one moment, and how many at each pick-up.
 
 Every pick-up adds a trip under way and every drop-off takes one away. Changes
 of the same moment are summed first. The running count is taken within each
@@ -8,11 +8,12 @@ more than a day of one vendor however many trips it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import EXACT, ratio
 from meterwise.functions.sql_text import CLEAN_CTE, TRIPS_CTE, xsum
+from meterwise.operators.cleaning import is_cancelled
 from meterwise.schema import VENDOR_MONTH
 
 
@@ -50,7 +51,56 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     )
 
 
-# The same result as plain SQL over the delivered trip table, exact copies of a record counted once.
+def cancellations_under_load(trips: DataFrame) -> DataFrame:
+    """Whether vendors cancel when they are busy: trips under way at cancelled and at other pick-ups of clean ``trips``.
+
+    A trip's load is the number of the vendor's trips, from any month's file, that began
+    before its pick-up and end after it. The means are NULL where there are no such trips.
+
+    Begins and ends of a moment are summed first. The running count is taken within each
+    day of a vendor and carried over from its earlier days, of which there is one row each.
+    """
+    takes_time = F.when(F.col("pickup_ts") < F.col("dropoff_ts"), 1).otherwise(0)
+    cancelled = F.coalesce(is_cancelled(), F.lit(False))
+    nothing = F.lit(None)
+    # Of a moment, ends come first, then the question how many are under way, then begins.
+    events = F.array(
+        F.struct(F.col("dropoff_ts").alias("ts"), F.lit(0).alias("phase"), nothing.cast("int").alias("month"), nothing.cast("boolean").alias("cancelled"), (-takes_time).alias("change")),
+        F.struct(F.col("pickup_ts").alias("ts"), F.lit(1).alias("phase"), F.col("month"), cancelled.alias("cancelled"), F.lit(0).alias("change")),
+        F.struct(F.col("pickup_ts").alias("ts"), F.lit(2).alias("phase"), nothing.cast("int").alias("month"), nothing.cast("boolean").alias("cancelled"), takes_time.alias("change")),
+    )
+    moments = (
+        trips.select("vendor_id", F.explode(events).alias("e"))
+        .groupBy("vendor_id", "e.ts", "e.phase", "e.month", "e.cancelled")
+        .agg(F.sum("e.change").alias("change"), F.count("*").alias("trips"))
+        .withColumn("day", F.datediff("ts", F.lit("1970-01-01")))
+    )
+    under_way = F.sum("change").over(Window.partitionBy("vendor_id", "day").orderBy("ts", "phase"))
+    days = moments.withColumn("load", F.col("trips") * under_way).groupBy("vendor_id", "day", "month", "cancelled").agg(
+        F.sum("change").alias("change"), F.sum("trips").alias("trips"), F.sum("load").alias("load")
+    )
+    carried_over = F.coalesce(F.sum("change").over(Window.partitionBy("vendor_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    loads = days.withColumn("load", F.col("load") + F.col("trips") * carried_over).where("month is not null")
+
+    def sums(which: str, name: str) -> list[Column]:
+        n, load = (F.sum(F.when(F.expr(which), F.col(c)).otherwise(0)) for c in ("trips", "load"))
+        return [n.alias(f"{name}_trips"), ratio(load, n).alias(f"{name}_load")]
+
+    found = loads.groupBy(*VENDOR_MONTH).agg(*sums("cancelled", "cancelled"), *sums("NOT cancelled", "other"))
+    return found.select(*VENDOR_MONTH, "cancelled_trips", "other_trips", "cancelled_load", "other_load")
+
+
+# The same results as plain SQL over the delivered trip table, exact copies of a record counted once.
+CANCELLATIONS_UNDER_LOAD_SQL = f"""WITH {TRIPS_CTE.replace("FROM taxi_trips", "FROM (SELECT DISTINCT * FROM taxi_trips) r")}, {CLEAN_CTE},
+numbered AS (SELECT *, ROW_NUMBER() OVER () AS trip,
+                    COALESCE(pickup_ts = dropoff_ts AND trip_distance = 0 AND pu_location_id = do_location_id, FALSE) AS cancelled FROM clean),
+loads AS (
+  SELECT a.trip, COUNT(b.trip) AS load FROM numbered a
+  LEFT JOIN numbered b ON a.vendor_id IS NOT DISTINCT FROM b.vendor_id AND b.pickup_ts < a.pickup_ts AND b.dropoff_ts > a.pickup_ts
+  GROUP BY a.trip)
+SELECT vendor_id, month, COUNT(*) FILTER (WHERE cancelled) AS cancelled_trips, COUNT(*) FILTER (WHERE NOT cancelled) AS other_trips,
+       AVG(load) FILTER (WHERE cancelled) AS cancelled_load, AVG(load) FILTER (WHERE NOT cancelled) AS other_load
+FROM numbered JOIN loads USING (trip) GROUP BY vendor_id, month"""
 PEAK_TRIPS_UNDER_WAY_SQL = f"""WITH {TRIPS_CTE.replace("FROM taxi_trips", "FROM (SELECT DISTINCT * FROM taxi_trips) r")}, {CLEAN_CTE},
 moments AS (
   SELECT vendor_id, month, ts, SUM(change) AS change

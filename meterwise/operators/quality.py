@@ -95,6 +95,17 @@ def validate_trip_records(trips: DataFrame) -> DataFrame:
     )
 
 
+def compare_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Trip records of which ``old`` and ``new`` hold different numbers: the record, ``old_copies`` and ``new_copies``.
+
+    Records are equal if all trips-table columns are, NULL equal to NULL. Copies are
+    counted before anything is shuffled.
+    """
+    both = old.select(*TRIP_COLUMNS, F.lit(1).alias("old"), F.lit(0).alias("new")).union(new.select(*TRIP_COLUMNS, F.lit(0), F.lit(1)))
+    counts = both.groupBy(*TRIP_COLUMNS).agg(F.sum("old").alias("old_copies"), F.sum("new").alias("new_copies"))
+    return counts.where("old_copies <> new_copies")
+
+
 def remove_repeated_trip_records(trips: DataFrame) -> DataFrame:
     """One row per distinct trip record (NULL equal to NULL) with ``copies``, the rows it stands for.
 

@@ -57,6 +57,7 @@ OPTIONAL_COLUMNS: dict[str, tuple[str, T.DataType]] = {
     "trip_id": ("trip_id", T.LongType()),
     "delivery": ("delivery", T.IntegerType()),
     "withdrawn": ("withdrawn", T.BooleanType()),
+    "source_file": ("source_file", T.StringType()),
 }
 
 # Group key of the vendor-month reports.
