@@ -21,7 +21,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from pathlib import Path
@@ -72,25 +72,26 @@ class Transducer:
             raise ValueError("the tokenizer's words have no ends, so white space may belong to its tokens")
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.ids = model["vocab"]
-        self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
+        self.ids = {token: np.array(i, "<u4").tobytes() for token, i in model["vocab"].items()}
+        self.special = {t["content"]: np.array(t["id"], "<u4").tobytes() for t in file["added_tokens"]}
         self.specials = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or "(?!)")
         self.lookahead = sufficient_lookahead(merges, self.end)
         self.window = 2 * self.lookahead + max(map(len, self.ids))
 
     def merged(self, pieces: list[str]) -> list[str]:
         """``pieces`` after all merges: of those that fit, the first in the list comes first, and from left to right."""
-        never = len(self.ranks)
-        rank = self.ranks.get
+        rank, never = self.ranks.get, len(self.ranks)
         ranks = [rank(pair, never) for pair in zip(pieces, pieces[1:], strict=False)]
-        while ranks and (lowest := min(ranks)) < never:
+        ranks.append(never)
+        while (lowest := min(ranks)) < never:
             at = ranks.index(lowest)
-            pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+            both = pieces[at] + pieces.pop(at + 1)
+            pieces[at] = both
             del ranks[at]
             if at:
-                ranks[at - 1] = rank((pieces[at - 1], pieces[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank((pieces[at], pieces[at + 1]), never)
+                ranks[at - 1] = rank((pieces[at - 1], both), never)
+            if at + 1 < len(pieces):
+                ranks[at] = rank((both, pieces[at + 1]), never)
         return pieces
 
     def tokens(self, word: str) -> Iterator[str]:
@@ -107,7 +108,7 @@ class Transducer:
 
     def encoded(self, word: str) -> bytes:
         if word not in self.known:
-            ids = np.array([self.ids[t] for t in self.tokens(word)], "<u4").tobytes()
+            ids = b"".join(map(self.ids.__getitem__, self.tokens(word)))
             if len(word) > LONGEST_REMEMBERED:
                 return ids
             self.known[word] = ids
@@ -128,7 +129,7 @@ class Transducer:
             return self.learn(strings[:half]) | self.learn(strings[half:])
         if special:
             whole = b"".join(
-                np.array([self.special[part]], "<u4").tobytes() if part in self.special else b"".join(self.learn([part.encode()]).values())
+                self.special[part] if part in self.special else b"".join(self.learn([part.encode()]).values())
                 for part in filter(None, self.specials.split(text))
             )
             return {strings[0]: whole}
@@ -174,16 +175,21 @@ class Detokenizer:
         def restored(token: str) -> bytes:
             return bytes(byte[c] for c in token.removesuffix(end)) + b" " * token.endswith(end)
 
-        self.written = written
-        self.bytes = {i: f" {t}".encode() if written else restored(t) for i, t in vocabulary.items()}
-
-    def decode(self, chunks: Iterable[list[int]]) -> Iterator[str]:
-        """The text of token ids that arrive in chunks; what is kept between them is an unfinished character at most."""
-        state, start = codecs.getincrementaldecoder("utf-8")("replace"), int(self.written)
-        for ids in chunks:
-            if ids:
-                yield state.decode(b"".join(map(self.bytes.__getitem__, ids)))[start:]
-                start = 0
+        self.bytes = np.full(max(vocabulary) + 1, b"", object)
+        for i, token in vocabulary.items():
+            self.bytes[i] = f" {token}".encode() if written else restored(token)
+        self.start = int(written)
+
+    def bytes_of(self, ids: np.ndarray) -> Iterator[bytes]:
+        """The UTF-8 text of token ids, piece by piece; a piece may end within a character."""
+        for at in range(0, len(ids), TOKENS_AT_A_TIME):
+            part = b"".join(self.bytes[ids[at : at + TOKENS_AT_A_TIME]].tolist())
+            yield part if at else part[self.start :]
+
+    def decode(self, ids: np.ndarray) -> Iterator[str]:
+        """The text of token ids, piece by piece; what is kept between them is an unfinished character at most."""
+        state = codecs.getincrementaldecoder("utf-8")("replace")
+        yield from map(state.decode, self.bytes_of(ids))
         yield state.decode(b"", final=True)
 
 
@@ -193,10 +199,6 @@ def coder(tokenizer: str) -> tuple[Transducer, Detokenizer]:
     return Transducer(tokenizer), Detokenizer(tokenizer)
 
 
-def in_chunks(ids: np.ndarray) -> Iterator[list[int]]:
-    return (ids[at : at + TOKENS_AT_A_TIME].tolist() for at in range(0, len(ids), TOKENS_AT_A_TIME))
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and the token ids of every whole text (``ids``, array of int), no special tokens added.
 
@@ -230,8 +232,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             rows = []
             for text in texts:
                 tokens, decoded = transducer.encode(text), sha256()
-                for part in detokenizer.decode(in_chunks(np.frombuffer(tokens, "<u4"))):
-                    decoded.update(part.encode())
+                for part in detokenizer.bytes_of(np.frombuffer(tokens, "<u4")):
+                    decoded.update(part)
                 rows.append((len(tokens) // 4, sha256(tokens).hexdigest(), decoded.hexdigest()))
             counts, digests, decodings = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from meterwise.llm import byte_pairs
-from meterwise.llm.byte_pairs import Detokenizer, Transducer, encode_documents, in_chunks, round_trip, sufficient_lookahead
+from meterwise.llm.byte_pairs import Detokenizer, Transducer, encode_documents, round_trip, sufficient_lookahead
 from tests.llm.documents import frame, rows
 
 FILE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
@@ -50,11 +50,12 @@ def test_lookahead_follows_chains_of_merges():
     assert sufficient_lookahead([], "</w>") == 0
 
 
-def test_decoding_in_chunks_keeps_unfinished_characters(transducer, monkeypatch):
+def test_decoding_keeps_unfinished_characters(transducer, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "TOKENS_AT_A_TIME", 1)
     text = "größe 😀 한국어 naïve"
-    ids = np.frombuffer(transducer.encode(text.encode()), "<u4").tolist()
+    ids = np.frombuffer(transducer.encode(text.encode()), "<u4")
     readable = Detokenizer(Path(FILE).read_text("utf-8"), written=False)
-    parts = list(readable.decode([i] for i in ids))
+    parts = list(readable.decode(ids))
     assert "".join(parts) == text + " "
     assert "" in parts[:-1] and "�" not in "".join(parts)
 
@@ -70,8 +71,3 @@ def test_documents(spark, library):
     assert sorted(map(tuple, round_trip(docs, FILE).collect()), key=str) == sorted(expected, key=str)
     assert sorted(len(r.ids) for r in encode_documents(docs, FILE).collect()) == sorted(e[1] for e in expected)
     assert round_trip(docs.limit(0), FILE).count() == 0
-
-
-def test_chunks_cover_all_tokens():
-    ids = np.arange(byte_pairs.TOKENS_AT_A_TIME + 5)
-    assert [len(c) for c in in_chunks(ids)] == [byte_pairs.TOKENS_AT_A_TIME, 5]
