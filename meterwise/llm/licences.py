@@ -84,16 +84,18 @@ SPELLINGS = {
     "wilfull": "willful",
     "wilfully": "willfully",
 }
-COPYRIGHT_LINE = r"(?im)^\W*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved).*$"
+# What comes before the first letter or digit must be on the same line, so a match never runs over several lines.
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\r\n]*(?:copyright\b(?=.*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved).*$"
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text: lower-case words, one space apart."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
-    plain = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
+    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " "))
+    # With two spaces between them, neighbouring words each have their own on both sides.
+    plain = F.concat(F.lit(" "), F.replace(plain, F.lit(" "), F.lit("  ")), F.lit(" "))
     for other, usual in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(plain)
+        plain = F.replace(plain, *(F.lit(f" {words.replace(' ', '  ')} ") for words in (other, usual)))
+    return F.trim(F.replace(plain, F.lit("  "), F.lit(" ")))
 
 
 def digest(text: Column) -> Column:

@@ -28,13 +28,12 @@ def test_matches_a_look_through_the_records(spark):
         return best
 
     history = spark.createDataFrame(records, "entry string, verdict string, dated timestamp")
-    # The page of the first URL is written with a capital host, as an entry would have to be.
-    history = history.replace("a.example.com/x?q=1", "A.example.com/x?q=1", "entry")
+    history = history.replace("b.example.com", "B.Example.com", "entry")
     got = judge_captures(spark.createDataFrame(captures, "url string, fetched_at timestamp, best int"), history).collect()
     assert len(got) == len(captures)
     for r in got:
         verdict, name = judged(r.url, r.fetched_at)
-        assert (r.listed_as, (r.list_entry or "").lower()) == (verdict, name or ""), r
+        assert (r.listed_as, r.list_entry or "") == (verdict, name or ""), r
 
 
 def test_odd_tables(spark):
