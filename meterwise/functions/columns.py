@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 EXACT = T.DecimalType(24, 6)
 # A trip amount as an exact decimal, for repricing (wide enough for any amount the files carry).
 PRICE = T.DecimalType(20, 6)
-# Means that lie closer together than this share of themselves differ by rounding only:
-# the order in which doubles are added moves them by far less, a single cent by more.
-ROUNDING = 1e-9
+# Values that lie closer together than this share of themselves differ by rounding only. Means of exact
+# sums are off by far less than that, however large the sums are; sums of a rate per trip by more, as doubles are added.
+ROUNDING = 1e-12
+RATE_ROUNDING = 1e-9
 # What a flag is trimmed of.
 WHITE_SPACE = " \t\n\r\f\v"
 
@@ -42,13 +43,13 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def clearly_above(a: str | Column, b: str | Column) -> Column:
-    """``a > b``, where values that differ by rounding only are equal; NULL if either is."""
+    """``a > b`` for means of exact sums, where values that differ by rounding only are equal; NULL if either is."""
     return col_of(a) - col_of(b) > F.abs(col_of(b)) * ROUNDING
 
 
 def at_least(a: str | Column, b: str | Column) -> Column:
-    """``a >= b``, where values that differ by rounding only are equal; NULL if either is."""
-    return col_of(b) - col_of(a) <= F.abs(col_of(b)) * ROUNDING
+    """``a >= b`` for means of rates per trip, where values that differ by rounding only are equal; NULL if either is."""
+    return col_of(b) - col_of(a) <= F.abs(col_of(b)) * RATE_ROUNDING
 
 
 def fee_factor(rate: float) -> Column:

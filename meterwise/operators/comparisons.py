@@ -112,7 +112,7 @@ vm AS (
   FROM trips GROUP BY vendor_id, month HAVING draft_trips > 0 OR final_trips > 0)
 SELECT vendor_id, month, draft_trips, final_trips, shared_trips, rate_sum / NULLIF(draft_trips, 0) AS mean_trip_rate, earnings_per_mile,
        rate_sum / NULLIF(draft_trips, 0) >= (SELECT SUM(rate_sum) / SUM(draft_trips) FROM vm) * (1 - 1e-9) AS draft_above,
-       AVG(earnings_per_mile) OVER (PARTITION BY vendor_id) > (SELECT AVG(earnings_per_mile) FROM vm) * (1 + 1e-9) AS final_above
+       AVG(earnings_per_mile) OVER (PARTITION BY vendor_id) > (SELECT AVG(earnings_per_mile) FROM vm) * (1 + 1e-12) AS final_above
 FROM vm"""
 IMPLAUSIBLE_TRIP_IMPACT_SQL = f"""WITH {TRIPS_CTE}, {CLEAN_CTE},
 moving AS (

@@ -20,6 +20,11 @@ def test_equal_annual_means_are_not_above_average(spark, parts):
     assert scenarios.card_fee_sweep(trips).where("above").count() == 0
 
 
+def test_two_cents_above_twenty_million_dollars_are_above(spark):
+    rows = [trip(v, 1, at(0), at(9), 1.0, 1, 2, 2, amount) for v, amount in ((1, 20_000_000.0), (2, 20_000_000.02))]
+    assert [r.vendor_id for r in benchmarks.vendors_above_avg(trips_df(spark, rows)).collect()] == [2]
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_equal_trip_rates_reach_the_benchmark(spark, scratch, parts):
     trips = trips_df(spark, [trip(v, 1, at(0), at(9), 1.0, 1, 2, 2, 0.1) for v in (1, 2, 2)]).repartition(parts)
