@@ -6,7 +6,7 @@ row, by hash) lies at one of its two edges. Whether it is depends on nothing
 around it, so the same passage gives the same anchors wherever it stands, and
 an edit changes only the anchors that touch it. The fingerprint is the
 ``KEPT`` smallest anchor hashes, from which the likeness of two texts can be
-estimated.
+estimated. All anchors with their places tell which passages two texts share.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Words of a k-mer and of its inner pieces, and anchors that a fingerprint keeps.
 LENGTH, INNER, KEPT = 3, 1, 64
+# Words between matching anchors of one passage at most, and anchors that make one.
+MAX_GAP, MIN_ANCHORS = 20, 5
 # A longer run without white space is cut into words of so many characters.
 LONGEST_WORD = 16
 
@@ -61,6 +63,38 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(common / F.size(both))
 
 
+def placed_anchors(docs: DataFrame) -> DataFrame:
+    """Every anchor of every text: ``doc_id``, the ``word`` where it begins, its hash ``anchor``, and ``nth`` of its kind in the text."""
+    found = docs.select("doc_id", F.posexplode(anchors(word_hashes(F.col("text")))).alias("word", "anchor")).where("anchor is not null")
+    return found.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id", "anchor").orderBy("word")))
+
+
+def shared_passages(docs: DataFrame, pairs: DataFrame, max_gap: int = MAX_GAP, min_anchors: int = MIN_ANCHORS) -> DataFrame:
+    """Passages that the two texts of each pair (``left_id``, ``right_id``) have in common, found by their anchors.
+
+    Anchors match in place: those of a passage lie equally far apart in both texts. Matches
+    that are shifted alike and follow within ``max_gap`` words are one passage, if there are
+    ``min_anchors`` of them. Returns the pair, where the passage begins in each text (``left_word``, ``right_word``,
+    from 0) and its number of ``words``.
+
+    An anchor that occurs again matches the one that comes as many times before in the other text, so a
+    phrase repeated in both is not matched with itself over and over. Null texts and unknown ids have
+    no passages; a doc_id is taken to stand for one text.
+    """
+    asked = pairs.select("left_id", "right_id").distinct()
+    wanted = asked.select(F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct()
+    placed = placed_anchors(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"))
+    left, right = (placed.select(F.col("doc_id").alias(f"{side}_id"), F.col("word").alias(f"{side}_word"), "anchor", "nth") for side in ("left", "right"))
+    matched = asked.join(left, "left_id").join(right, ["right_id", "anchor", "nth"]).withColumn("shift", F.col("right_word") - F.col("left_word"))
+    alike = ["left_id", "right_id", "shift"]
+    in_order = Window.partitionBy(*alike).orderBy("left_word")
+    begins = F.coalesce(F.col("left_word") - F.lag("left_word").over(in_order) > max_gap, F.lit(True)).cast("int")
+    passages = matched.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_order)).groupBy(*alike, "passage").agg(
+        F.min("left_word").alias("left_word"), F.min("right_word").alias("right_word"), (F.max("left_word") - F.min("left_word") + LENGTH).alias("words"), F.count("*").alias("anchors")
+    )
+    return passages.where(F.col("anchors") >= min_anchors).select("left_id", "right_id", "left_word", "right_word", "words")
+
+
 def shown(fingerprint: Column) -> Column:
     """A fingerprint as text: 16 hex digits for each anchor."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))

@@ -1,11 +1,12 @@
 """Fingerprints: edits by hand, anchors against their definition, and what likeness promises."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterwise.llm.fingerprints import anchors, fingerprint_documents, with_next_text
+from meterwise.llm.fingerprints import anchors, fingerprint_documents, likeness, shared_passages, smallest_anchors, with_next_text, word_hashes
 from tests.llm.documents import SCHEMA, frame, rows
 
 
@@ -50,6 +51,38 @@ def test_every_document_meets_the_next_one(spark, parts):
     assert got == {i: str(j) for i, j in zip(ids, ids[-1:] + ids[:-1], strict=True)}
 
 
+def test_a_passage_in_two_long_texts_is_found_in_its_places(spark):
+    rng = random.Random(4)
+
+    def words(n):
+        return [f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    passage, phrase = words(100), words(6)
+    one, other = words(10_000), words(10_000)
+    one[7000:7100], other[250:350] = passage, passage
+    for text in (one, other):  # a phrase that both texts repeat, ever in another distance
+        for at in range(400, 6000, 97 if text is one else 89):
+            text[at : at + 6] = phrase
+    docs = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other)), (3, None)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 9)], "left_id long, right_id long")
+    (found,) = shared_passages(docs, pairs).collect()
+    assert (found.left_id, found.right_id, found.right_word - found.left_word) == (1, 2, 250 - 7000)
+    assert 7000 <= found.left_word <= 7005 and 92 <= found.words <= 100
+
+
+def test_likeness_estimates_the_share_of_common_anchors(spark):
+    rng = random.Random(9)
+    texts = []
+    for i in range(40):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(900)]
+        cut = rng.randrange(900)
+        texts.append((i, " ".join(own), " ".join(own[:cut] + [f"x{rng.randrange(10**6)}" for _ in range(900 - cut)])))
+    hashed = spark.createDataFrame(texts, "i int, a string, b string").select(word_hashes(F.col("a")).alias("a"), word_hashes(F.col("b")).alias("b"))
+    rows = hashed.select(likeness(smallest_anchors(F.col("a")), smallest_anchors(F.col("b"))), anchors(F.col("a")), anchors(F.col("b"))).collect()
+    errors = [estimate - len(set(a) & set(b) - {None}) / len(set(a) | set(b) - {None}) for estimate, a, b in rows]
+    assert max(map(abs, errors)) < 0.25 and abs(sum(errors)) / len(errors) < 0.04
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(i, t, *[None] * 9) for i, t in [(None, "a"), (1, None), (2, "b b"), (2, "b b")]], SCHEMA)
     assert sorted(r.doc_id for r in fingerprint_documents(docs).collect()) == [1, 2, 2]
