@@ -18,12 +18,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.llm.text import saved
+
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # The forms in the order in which equal places are listed. A value's length is checked on the match, as a short value still takes up its text.
 FORMS = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 SHORTEST_VALUE = 12
 # What the character model judges, and the mean log-likelihood ratio of a transition from which a string is a secret.
-RANDOM, CANDIDATE, MIN_RATIO = "random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 0.5
+RANDOM, CANDIDATE, MIN_RATIO = "random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 1.0
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 WIDTH = len(ALPHABET) + 1
 # Sightings of a character from which its own successors count for more than the general frequencies.
@@ -83,16 +85,33 @@ def placed(docs: DataFrame, forms: dict[str, str]) -> DataFrame:
     return found.select("doc_id", "kind", "match", (end - size).alias("start"), end.alias("end"))
 
 
+def ordinary_strings(text: Column) -> Column:
+    """Names as programs and files have them, made of every three words in a row: paths, names with hyphens or underscores, and class names, with and without numbers."""
+    words = F.regexp_extract_all(text, F.lit(r"[A-Za-z]{2,12}"), F.lit(0))
+
+    def name(three: Column) -> Column:
+        kind, number = (F.pmod(F.xxhash64(three, F.lit(seed)), F.lit(sides)) for seed, sides in ((1, 8), (2, 100)))
+        joined = F.when(kind < 2, F.array_join(three, "/")).when(kind < 4, F.array_join(three, "_")).when(kind < 6, F.array_join(three, "-"))
+        joined = F.coalesce(joined, F.replace(F.initcap(F.array_join(three, " ")), F.lit(" "), F.lit("")))
+        return F.when(kind % 2 == 0, joined).otherwise(F.concat(joined, number.cast("string")))
+
+    return F.transform(F.array(words), lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 2, F.lit(1)), F.lit(3)), lambda i: name(F.slice(w, i, 3))))[0]
+
+
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Samples for ``learn_ratios``: words of documents as ordinary strings, and their digests as random ones.
+    """Samples for ``learn_ratios``: names made of the words of documents as ordinary strings, and their digests as random ones.
 
     The words come from about ``sample`` documents, chosen by a hash of the text.
     """
     share = min(1.0, sample / max(docs.count(), 1))
     some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{6,}"), F.lit(0))).alias("string")).distinct()
-    digests = words.select(F.explode(F.array(F.base64(F.unhex(F.sha2("string", 256))), F.sha2("string", 256))).alias("string"))
-    return words.withColumn("is_random", F.lit(False)).union(digests.select(F.rtrim(F.translate("string", "=", "")), F.lit(True)))
+    names = saved(some.select(F.explode(ordinary_strings(F.col("text"))).alias("string")).where("string <> ''").distinct(), "ordinary_strings")
+    kinds = F.array(
+        F.struct("string", F.lit(False).alias("is_random")),
+        F.struct(F.rtrim(F.translate(F.base64(F.unhex(F.sha2("string", 256))), "=", "")).alias("string"), F.lit(True).alias("is_random")),
+        F.struct(F.sha2("string", 256).alias("string"), F.lit(True).alias("is_random")),
+    )
+    return names.select(F.inline(kinds))
 
 
 def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
