@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.llm.text import WORD_PATTERN, saved
+from meterwise.llm.text import saved
 
 # Words from which on a repeated run goes; a copy of a whole document always does.
 MIN_WORDS = 10
@@ -32,6 +32,11 @@ def place() -> Column:
     return F.struct("doc_id", "seq")
 
 
+def words(line: Column) -> Column:
+    """The number of words in a line, by the spaces between them."""
+    return F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def first_of_each(suffixes: DataFrame, key: list[str]) -> DataFrame:
     """``key`` of the groups with more than one suffix, and the place of the ``first`` one."""
     return suffixes.groupBy(*key).agg(F.min(place()).alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
@@ -45,7 +50,7 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("text")))
     ids = F.transform(
         F.filter(numbered, lambda x: x["text"] != ""),
-        lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("one"), F.xxhash64(x["text"], F.lit(1)).alias("two"), F.regexp_count(x["text"], F.lit(WORD_PATTERN)).alias("words")),
+        lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("one"), F.xxhash64(x["text"], F.lit(1)).alias("two"), words(x["text"]).alias("words")),
     )
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", ids.alias("ids"))
     lines = lines.select("doc_id", F.size("ids").alias("lines"), F.posexplode("ids").alias("seq", "at")).select("doc_id", "lines", "seq", "at.*")
