@@ -31,7 +31,7 @@ WIDTH = len(ALPHABET) + 1
 # Sightings of a character from which its own successors count for more than the general frequencies.
 RARE = 10
 # Documents whose words serve as samples of ordinary strings, at about this many.
-SAMPLE_DOCUMENTS = 5_000
+SAMPLE_DOCUMENTS = 500
 
 
 def transitions(string: Column) -> Column:
