@@ -1,21 +1,27 @@
 """Benchmark decontamination: find and cut the passages of test items that stand in training documents.
 
-The normalised test items are put into one suffix automaton, which knows
-every run of words of every item. A document's words stream through it; at
-each word the automaton gives the longest run ending there that some item
-contains. Runs of at least ``window`` words are leaks. A test item shorter
-than that counts as a whole.
-
-Benchmarks are small and of bounded size: one that is larger than
-``MAX_BENCHMARK_BYTES`` is refused, to be split and applied part by part.
+The normalised test items are put into suffix automata, which know every run
+of words of every item. A document's words stream through them; at each word
+an automaton gives the longest run ending there that some item contains. Runs
+of at least ``window`` words are leaks. A test item shorter than that counts
+as a whole.
+
+An automaton is grown from at most ``PART_WORDS`` words and then kept in flat
+arrays, about eight times the size of its items. Longer benchmarks get several,
+whose hits are put together word by word, so that the parts do not show in the
+result. Every Python worker holds all of them. That is why a benchmark of more
+than ``MAX_BENCHMARK_BYTES`` is refused.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +30,15 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.text import id_and_bytes, rows_of
 
-# Most bytes of test items that one automaton takes.
+# Most bytes of test items that are searched for at once.
 MAX_BENCHMARK_BYTES = 64 << 20
+# Words in one automaton. While it grows it takes about 500 bytes for each.
+PART_WORDS = 500_000
 
 # Words are runs of ASCII letters and digits and of all other non-ASCII characters; letters A to Z count as a to z.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-# Places in the table of neighbouring words, and the factor that spreads them.
-PAIRS, SPREAD = 1 << 22, 1_000_003
+# Factor that spreads pairs of neighbouring words over their table.
+SPREAD = 1_000_003
 NORMAL = bytes(c if WORD.fullmatch(bytes([c])) else 32 for c in bytes(range(256)).lower())
 
 
@@ -38,39 +46,31 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-@dataclass
-class ItemAutomaton:
-    """Suffix automaton over the words of many items."""
-
-    window: int
-    vocabulary: dict[bytes, int] = field(default_factory=dict)
-    steps: list[dict[int, int]] = field(default_factory=lambda: [{}])
-    link: list[int] = field(default_factory=lambda: [-1])
-    length: list[int] = field(default_factory=lambda: [0])
-    items: dict[int, set] = field(default_factory=dict)
-    short: dict[int, list[tuple[int, object]]] = field(default_factory=dict)
-    shortest: int = 0
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(PAIRS, bool))
+def flat(values: Iterable[int] | np.ndarray) -> array:
+    """Whole numbers in four bytes each; single ones are read faster than from numpy."""
+    return array("i", np.asarray(values, np.int32).tobytes())
 
-    @classmethod
-    def of(cls, items: list[tuple[object, bytes]], window: int) -> ItemAutomaton:
-        """An automaton of (item id, text) pairs; items without words never match."""
-        made = cls(window, shortest=window)
-        worded = [(item, [made.vocabulary.setdefault(w, len(made.vocabulary)) for w in normal_words(text)]) for item, text in items]
-        for _, words in worded:
-            last = 0
-            for word in words:
-                last = made._grow(last, word)
-        for item, words in worded:
-            made._mark(item, words)
-            numbers = np.array(words, np.int64)
-            made.pairs[made._pair_places(numbers)] = True
-        return made
 
-    @staticmethod
-    def _pair_places(words: np.ndarray) -> np.ndarray:
-        """Where the table notes each pair of neighbouring words."""
-        return (words[:-1] * SPREAD + words[1:]) % PAIRS
+class GrowingAutomaton:
+    """Suffix automaton that takes words one by one."""
+
+    def __init__(self) -> None:
+        self.steps: list[dict[int, int]] = [{}]
+        self.link = [-1]
+        self.length = [0]
+
+    def add(self, words: list[int]) -> None:
+        last = 0
+        for word in words:
+            last = self._grow(last, word)
+
+    def states(self, words: list[int]) -> list[int]:
+        """The state after each word of an added run."""
+        state, out = 0, []
+        for word in words:
+            state = self.steps[state][word]
+            out.append(state)
+        return out
 
     def _state(self, length: int, steps: dict[int, int], link: int) -> int:
         self.steps.append(steps)
@@ -100,50 +100,57 @@ class ItemAutomaton:
             self.link[new] = self._split(state, word, self.steps[state][word])
         return new
 
-    def _mark(self, item: object, words: list[int]) -> None:
-        """Note the item at the states of its windows, or at the state of the whole item if it is short."""
-        state = 0
-        for word in words:
-            state = self.steps[state][word]
-            at = state
-            while self.length[at] >= self.window and item not in self.items.setdefault(at, set()):
-                self.items[at].add(item)
-                at = self.link[at]
-        if 0 < len(words) < self.window:
-            self.short.setdefault(state, []).append((len(words), item))
-            self.shortest = min(self.shortest, len(words))
-
-    def hits(self, words: list[bytes]) -> tuple[np.ndarray, set]:
-        """Which words stand inside an occurring window, and the items with such windows.
 
-        Only stretches in which all neighbours are neighbours in some item, too, can hold
-        a window; just these go through the automaton.
-        """
-        known = np.fromiter(map(self.vocabulary.get, words, [-1] * len(words)), np.int64, len(words))
-        apart = (known[1:] < 0) | (known[:-1] < 0) | ~self.pairs[self._pair_places(known)]
-        edge = np.flatnonzero(np.concatenate([[True], apart, [True]]))
-        covered, found = np.zeros(len(words) + 1, np.int64), set()
-        long = np.flatnonzero(np.diff(edge) >= self.shortest) if len(words) else []
-        for start, end in zip(edge[long], edge[np.add(long, 1)], strict=True) if len(long) else ():
-            self._follow(known[start:end].tolist(), int(start), covered, found)
-        return np.cumsum(covered)[:-1] > 0, found
-
-    def _follow(self, words: list[int], start: int, covered: np.ndarray, found: set) -> None:
-        state, matched = 0, 0
+class ItemAutomaton:
+    """Suffix automaton over runs of words of items, in flat arrays."""
+
+    def __init__(self, runs: list[tuple[int, list[int]]], window: int) -> None:
+        """``runs``: item numbers and word numbers; a run shorter than ``window`` is a whole item."""
+        grown = GrowingAutomaton()
+        for _, words in runs:
+            grown.add(words)
+        link, length = np.maximum(grown.link, 0), np.array(grown.length)
+        # The state that holds the last ``window`` words of a longer run lies at the end of its links.
+        last = np.where(length[link] >= window, link, np.arange(len(link)))
+        while (last[last] != last).any():
+            last = last[last]
+        owned, self.short = [np.zeros(0, np.int64)], {}
+        for item, words in runs:
+            states = grown.states(words)
+            owned.append(last[states[window - 1 :]] << 32 | item)
+            if len(words) < window:
+                self.short.setdefault(states[-1], []).append((len(words), item))
+        pairs = np.unique(np.concatenate(owned))
+        sizes = np.fromiter(map(len, grown.steps), np.int64, len(link))
+        words = np.fromiter(chain.from_iterable(grown.steps), np.int64, sizes.sum())
+        targets = np.fromiter(chain.from_iterable(steps.values() for steps in grown.steps), np.int32, sizes.sum())
+        order = np.argsort(np.repeat(np.arange(len(link)), sizes) << 32 | words)
+        self.window = window
+        self.link, self.length, self.last = flat(link), flat(length), flat(last)
+        self.first_step, self.words, self.targets = flat(np.append(0, np.cumsum(sizes))), flat(words[order]), flat(targets[order])
+        self.owned, self.owners = flat(pairs >> 32), flat(pairs & 0xFFFFFFFF)
+
+    def step(self, state: int, word: int) -> int:
+        """The state after a further word, 0 if no item goes on like that."""
+        end = self.first_step[state + 1]
+        at = bisect_left(self.words, word, self.first_step[state], end)
+        return self.targets[at] if at < end and self.words[at] == word else 0
+
+    def follow(self, words: list[int], start: int, covered: np.ndarray, found: set[int]) -> None:
+        """Note where windows begin and end in ``covered``, and their items in ``found``; ``words`` begin at place ``start``."""
+        state, matched, windows = 0, 0, set()
         for end, word in enumerate(words, start + 1):
-            while state and word not in self.steps[state]:
+            while not (target := self.step(state, word)) and state:
                 state = self.link[state]
                 matched = self.length[state]
-            if word not in self.steps[state]:
+            if not target:
                 continue
-            state, matched = self.steps[state][word], matched + 1
-            at = state
+            state, matched = target, matched + 1
             if matched >= self.window:
                 covered[end - self.window] += 1
                 covered[end] -= 1
-                while self.length[self.link[at]] >= self.window:
-                    at = self.link[at]
-                found |= self.items[at]
+                windows.add(self.last[state])
+            at = state
             while self.short and at > 0:
                 for size, item in self.short.get(at, ()):
                     if size <= matched:
@@ -151,15 +158,74 @@ class ItemAutomaton:
                         covered[end] -= 1
                         found.add(item)
                 at = self.link[at]
+        for state in windows:
+            found.update(self.owners[bisect_left(self.owned, state) : bisect_right(self.owned, state)])
+
+
+@dataclass
+class ItemSearch:
+    """All items of a benchmark, ready to be found in documents."""
+
+    names: list[str]
+    vocabulary: dict[bytes, int]
+    pairs: np.ndarray
+    shortest: int
+    parts: list[ItemAutomaton]
+
+    @classmethod
+    def of(cls, items: list[tuple[str | None, bytes]], window: int) -> ItemSearch:
+        """A search for (item id, text) pairs; items without words never match."""
+        numbers: dict[str, int] = {}
+        vocabulary: dict[bytes, int] = {}
+        worded = []
+        for name, text in items:
+            words = flat([vocabulary.setdefault(w, len(vocabulary)) for w in normal_words(text)])
+            if words:
+                worded.append((numbers.setdefault(name or "", len(numbers)), words))
+        total = sum(len(words) for _, words in worded)
+        made = cls(list(numbers), vocabulary, np.zeros(1 << max(22, (4 * total).bit_length()), bool), min([window, *(len(w) for _, w in worded)]), [])
+        runs, size = [], 0
+        for item, words in worded:
+            made.pairs[made._pair_places(np.array(words, np.int64))] = True
+            # Pieces of a long item overlap so that each window lies whole in one of them.
+            for start in range(0, max(1, len(words) - window + 1), PART_WORDS):
+                runs.append((item, words[start : start + PART_WORDS + window - 1].tolist()))
+                size += len(runs[-1][1])
+                if size >= PART_WORDS:
+                    made.parts.append(ItemAutomaton(runs, window))
+                    runs, size = [], 0
+        if runs:
+            made.parts.append(ItemAutomaton(runs, window))
+        return made
+
+    def _pair_places(self, words: np.ndarray) -> np.ndarray:
+        """Where the table notes each pair of neighbouring words."""
+        return (words[:-1] * SPREAD + words[1:]) % len(self.pairs)
+
+    def hits(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """Which words stand inside an occurring window, and the items with such windows.
+
+        Only stretches in which all neighbours are neighbours in some item, too, can hold
+        a window; just these go through the automata.
+        """
+        known = np.fromiter(map(self.vocabulary.get, words, [-1] * len(words)), np.int64, len(words))
+        apart = (known[1:] < 0) | (known[:-1] < 0) | ~self.pairs[self._pair_places(known)]
+        edge = np.flatnonzero(np.concatenate([[True], apart, [True]]))
+        covered, found = np.zeros(len(words) + 1, np.int64), set()
+        long = np.flatnonzero(np.diff(edge) >= self.shortest) if len(words) else []
+        for start, end in zip(edge[long], edge[np.add(long, 1)], strict=True) if len(long) else ():
+            for part in self.parts:
+                part.follow(known[start:end].tolist(), int(start), covered, found)
+        return np.cumsum(covered)[:-1] > 0, {self.names[item] for item in found}
 
 
-def automaton_of(benchmark: DataFrame, window: int) -> ItemAutomaton:
-    """The automaton of a benchmark (``item_id``, ``text``) after a check of its size."""
+def search_for(benchmark: DataFrame, window: int) -> ItemSearch:
+    """The search for the items of a benchmark (``item_id``, ``text``) after a check of its size."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; apply it in parts of at most {MAX_BENCHMARK_BYTES}")
-    return ItemAutomaton.of([(r.item_id, bytes(r.text)) for r in items.collect()], window)
+        raise ValueError(f"the benchmark has {size} bytes of text, more than the {MAX_BENCHMARK_BYTES} that fit in a worker's memory")
+    return ItemSearch.of([(r.item_id, bytes(r.text)) for r in items.collect()], window)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -171,17 +237,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     so has everything when the benchmark is empty. Items that share an id count
     once, an item without id as the empty text. Repeated rows stay repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(automaton_of(benchmark, window))
+    shared = docs.sparkSession.sparkContext.broadcast(search_for(benchmark, window))
     schema = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        benchmark_items = shared.value
         for ids, texts in rows_of(batches):
             rows = []
             for doc_id, text in zip(ids, texts, strict=True):
                 words = normal_words(text)
-                hit, items = automaton.hits(words)
-                named = sorted(item or "" for item in items)
+                hit, items = benchmark_items.hits(words)
+                named = sorted(items)
                 n_hit = int(hit.sum())
                 rows.append((doc_id, len(words), n_hit, len(named), sha256(",".join(named).encode()).hexdigest(), n_hit > 0))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_())
@@ -191,9 +257,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     return id_and_bytes(docs).mapInArrow(look, schema)
 
 
-def cut(text: bytes, automaton: ItemAutomaton, max_share: float) -> bytes | None:
+def cut(text: bytes, items: ItemSearch, max_share: float) -> bytes | None:
     """``text`` without its leaked spans; None where they are more than ``max_share`` of its words."""
-    hit, _ = automaton.hits(normal_words(text))
+    hit, _ = items.hits(normal_words(text))
     if not hit.any():
         return text
     if hit.mean() > max_share:
@@ -212,7 +278,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_
     whole. ``n_chars``, where there is one, is that of the new text. Documents
     without leaks, null texts among them, stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(automaton_of(benchmark, window))
+    shared = docs.sparkSession.sparkContext.broadcast(search_for(benchmark, window))
     place = docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

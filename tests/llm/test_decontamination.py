@@ -31,8 +31,9 @@ def plain_leaks(data, items, window):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_search_for_every_window(spark, seed):
+@pytest.mark.parametrize(("seed", "part_words"), [(1, 500_000), (2, 500_000), (3, 7), (4, 1), (5, 20)])
+def test_matches_search_for_every_window(spark, monkeypatch, seed, part_words):
+    monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
     rng = random.Random(seed)
     few = ["A", "b", "é", "3", "d-e"]
 
@@ -69,5 +70,5 @@ def test_odd_tables(spark):
 
 def test_too_large_a_benchmark_is_refused(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 10)
-    with pytest.raises(ValueError, match="in parts"):
+    with pytest.raises(ValueError, match="more than the 10"):
         leaks(frame(spark, rows()), spark.createDataFrame([(1, "more than ten bytes")], "item_id long, text string"))
