@@ -12,15 +12,20 @@ Most text repeats nowhere. So the minimisers go ahead without any text, and
 only strings whose minimiser occurs in several documents travel. Of equal
 strings within the piece of text a task is working on, just the one of the
 smallest doc_id travels, as the others are known to be repeats already: a
-passage that a third of all documents share reaches its bucket once for each
-piece, not for each document.
+passage that many documents share reaches its bucket once for each piece, not
+for each document.
+
+At the edges of a passage each document has a string of its own, though. Where
+a minimiser occurs in more than ``BUSY_STRINGS`` strings, no single task could
+hold them. Their windows do not meet in a bucket but are grouped by their
+hashes, which Spark combines before it shuffles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,10 @@ SEED_WORDS = 12
 BUCKETS_PER_PARTITION = 4
 # Text within which a task looks for equal strings before it sends them.
 PIECE_BYTES = 16 << 20
+# Strings with one minimiser that may meet in a bucket.
+BUSY_STRINGS = 20_000
+# Windows that a task sends on at once.
+WINDOWS_PER_BATCH = 1 << 18
 # Odd factors of the two rolling hashes that tell windows apart.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -133,6 +142,34 @@ def unpack(row: dict, window: int, hashes: WordHashes) -> tuple[np.ndarray, ...]
     return *keys, np.repeat(np.array(row["doc_ids"]), counts), from_first + np.repeat(np.array(row["starts"]), counts)
 
 
+def repeats_of_busy(texts: DataFrame, strings: DataFrame, window: int) -> DataFrame:
+    """Windows of the given strings that an earlier document has too, as ``repeats`` gives them."""
+    by_doc = strings.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("s"))
+    names = ["doc_id", "first", "one", "two"]
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, rows, size = WordHashes(), [], 0
+        for doc_id, text, first, windows in chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches):
+            hashed = hashes.of((text.as_py() or b"").split())
+            keys = [rolling(hashed, window, factor).view(np.int64) for factor in FACTORS]
+            busy = np.zeros(len(keys[0]), bool)
+            for start, count in zip(first.values.to_pylist(), windows.values.to_pylist(), strict=True):
+                busy[start : start + count] = True
+            place = np.flatnonzero(busy)
+            rows.append((np.full(len(place), doc_id.as_py()), place.astype(np.int32), *(key[place] for key in keys)))
+            size += len(place)
+            if size >= WINDOWS_PER_BATCH:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*rows, strict=True)], names)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*rows, strict=True)], names)
+
+    found = texts.join(by_doc, "doc_id").select("doc_id", "text", "s.first", "s.windows").mapInArrow(hash_windows, "doc_id long, first int, one long, two long")
+    found = saved(found, "busy_windows")
+    earliest = found.groupBy("one", "two").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    return found.join(earliest, ["one", "two"]).where("doc_id > least").select("doc_id", "first", F.lit(window).alias("words"))
+
+
 def repeats(docs: DataFrame, window: int) -> DataFrame:
     """Runs of windows that an earlier document has too: ``doc_id``, ``first`` word and ``words``."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -150,7 +187,7 @@ def repeats(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for doc_id, text, *strings in zip(*batch.columns, strict=True):
                 if strings[0].is_valid:
-                    docs.append((doc_id.as_py(), text.as_py(), list(zip(*(s.values.to_pylist() for s in strings), strict=True))))
+                    docs.append((doc_id.as_py(), text.as_py() or b"", list(zip(*(s.values.to_pylist() for s in strings), strict=True))))
                     size += len(docs[-1][1])
                 if size >= PIECE_BYTES:
                     yield pa.RecordBatch.from_pylist(list(pack(docs, window, buckets)), sent)
@@ -173,14 +210,17 @@ def repeats(docs: DataFrame, window: int) -> DataFrame:
 
     texts = id_and_bytes(docs)
     strings = saved(texts.where("doc_id is not null").mapInArrow(cut, STRINGS), "passage_minimisers")
-    shared = strings.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("seed")
-    by_doc = strings.join(shared, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "first", "windows")).alias("s"))
+    shared = strings.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.count("*") > BUSY_STRINGS).alias("busy"))
+    shared = saved(shared.where("least < most").select("seed", "busy"), "shared_minimisers")
+    by_doc = strings.join(shared.where("not busy"), "seed").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "first", "windows")).alias("s"))
     # A left join, like the one that follows in the end, so that both use one shuffle of the texts.
     packed = texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "s.seed", "s.first", "s.windows").mapInArrow(send, PACKED)
     # Known repeats need no meeting: they are spread evenly.
     spread = F.when(F.col("bucket") < 0, F.xxhash64("doc_ids", "starts")).otherwise(F.col("bucket"))
     met = packed.repartition(partitions, spread).sortWithinPartitions("bucket")
-    return met.mapInArrow(meet, "doc_id long, first int, words int")
+    found = met.mapInArrow(meet, "doc_id long, first int, words int")
+    busy = shared.where("busy").select("seed")
+    return found if busy.isEmpty() else found.unionByName(repeats_of_busy(texts, strings.join(busy, "seed"), window))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from meterwise.llm import repeated_passages
 from meterwise.llm.repeated_passages import without_repeated_passages
 from tests.llm.documents import SCHEMA, frame, rows
 
@@ -24,8 +25,9 @@ def plain_dedup(data, window):
     return out
 
 
-@pytest.mark.parametrize("seed,window", [(1, 50), (2, 12), (3, 20)])
-def test_matches_all_windows(spark, seed, window):
+@pytest.mark.parametrize("seed,window,busy", [(1, 50, 20_000), (2, 12, 20_000), (3, 20, 20_000), (1, 50, 5), (2, 12, 1), (3, 20, 3)])
+def test_matches_all_windows(spark, monkeypatch, seed, window, busy):
+    monkeypatch.setattr(repeated_passages, "BUSY_STRINGS", busy)
     data = rows(seed, 90)
     got = without_repeated_passages(frame(spark, data), window).collect()
     want = plain_dedup([(i, t) for i, t, _, _ in data], window)
@@ -41,7 +43,9 @@ def test_repeats_inside_a_document_stay_and_overlaps_go(spark):
     assert {r.doc_id: tuple(r[1:]) for r in got} == plain_dedup(data, 50)
 
 
-def test_odd_tables(spark):
+@pytest.mark.parametrize("busy", [20_000, 1])
+def test_odd_tables(spark, monkeypatch, busy):
+    monkeypatch.setattr(repeated_passages, "BUSY_STRINGS", busy)
     text = " ".join(map(str, range(80)))
     docs = spark.createDataFrame([(i, t, *[None] * 9) for i, t in [(None, text), (1, text), (1, text), (2, text), (3, None)]], SCHEMA)
     got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in without_repeated_passages(docs, 50).collect()), key=str)
