@@ -32,7 +32,7 @@ from meterwise.operators import (
     waiting,
     zones,
 )
-from meterwise.plans import reports, tables
+from meterwise.plans import keyed_table, reach, reports, tables
 from meterwise.plans.workspace import run_folder
 from meterwise.sources import trips as sources
 
@@ -331,6 +331,16 @@ def merge_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.current_trips(corrections.merge_deliveries(spark, trip_deliveries(spark, tables_dir), path))
 
 
+def merge_deliveries_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first delivery as a bucketed table, and all later ones merged into it bucket by bucket."""
+    deliveries, folder = trip_deliveries(spark, tables_dir), run_folder(spark, "keyed_table")
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed_table.create_keyed_table(deliveries.where("delivery = 1"), f"{name}_first", f"{folder}/first", buckets)
+    later = deliveries.where("delivery > 1")
+    return keyed_table.trips_of(keyed_table.merge_delivery(spark, f"{name}_first", later, f"{name}_merged", f"{folder}/merged"))
+
+
 def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.restatement_impact(trip_deliveries(spark, tables_dir))
 
@@ -429,6 +439,11 @@ def approx_distinct_zones_per_vendor(spark: SparkSession, tables_dir: str) -> Da
     return approx.approx_distinct_zones_per_vendor(raw_trips(spark, tables_dir))
 
 
+def quarterly_vendor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones and routes that each vendor serves per quarter, from sketches kept by month."""
+    return reach.quarterly_reach(reach.add_months(spark, raw_trips(spark, tables_dir), f"{run_folder(spark, 'reach')}/months"))
+
+
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distance_quantiles(clean(spark, tables_dir))
 

@@ -24,22 +24,27 @@ from meterwise.schema import TRIP_COLUMNS, VENDOR_MONTH
 DELIVERY_COLUMNS = ["trip_id", "delivery", "withdrawn"]
 
 
+def latest_states(deliveries: DataFrame) -> DataFrame:
+    """One row per trip: its highest ``delivery``, and the smallest and largest row (``low``, ``high``) it has there."""
+    values = F.struct("withdrawn", *TRIP_COLUMNS)
+    latest = deliveries.groupBy("trip_id").agg(
+        F.max(F.struct("delivery", values.alias("state"))).alias("top"),
+        F.min(F.struct((-F.col("delivery")).alias("newest_first"), values.alias("state"))).alias("bottom"),
+    )
+    return latest.select("trip_id", "top.delivery", F.col("bottom.state").alias("low"), F.col("top.state").alias("high"))
+
+
 def merged_states(deliveries: DataFrame) -> DataFrame:
     """The latest rows of every trip with their ``outcome``: ``current``, ``withdrawn`` or ``conflict``.
 
     A current or withdrawn trip has one row, a trip in conflict two that differ.
     The result can be merged again with later deliveries.
     """
-    values = F.struct("withdrawn", *TRIP_COLUMNS)
-    latest = deliveries.groupBy("trip_id").agg(
-        F.max(F.struct("delivery", values.alias("state"))).alias("top"),
-        F.min(F.struct((-F.col("delivery")).alias("newest_first"), values.alias("state"))).alias("bottom"),
-    )
-    low, high = F.col("bottom.state"), F.col("top.state")
+    low, high = F.col("low"), F.col("high")
     # False sorts before true, so the smallest row is withdrawn only if all are.
     outcome = F.when(low["withdrawn"], "withdrawn").when(low.eqNullSafe(high), "current").otherwise("conflict")
     states = F.when(outcome == "conflict", F.array(low, high)).otherwise(F.array(high))
-    return latest.select("trip_id", F.col("top.delivery").alias("delivery"), outcome.alias("outcome"), F.explode(states).alias("s")).select(
+    return latest_states(deliveries).select("trip_id", "delivery", outcome.alias("outcome"), F.explode(states).alias("s")).select(
         "trip_id", "delivery", "outcome", "s.*"
     )
 
