@@ -32,7 +32,7 @@ from meterwise.operators import (
     waiting,
     zones,
 )
-from meterwise.plans import keyed_table, reach, reports, tables
+from meterwise.plans import busy_routes, keyed_table, reach, reports, tables
 from meterwise.plans.workspace import run_folder
 from meterwise.sources import trips as sources
 
@@ -444,6 +444,11 @@ def quarterly_vendor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.quarterly_reach(reach.add_months(spark, raw_trips(spark, tables_dir), f"{run_folder(spark, 'reach')}/months"))
 
 
+def busiest_routes_per_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest routes of each quarter and of the year, from sketches kept by month."""
+    return busy_routes.busiest_routes(busy_routes.add_months(spark, raw_trips(spark, tables_dir), f"{run_folder(spark, 'busy_routes')}/months"))
+
+
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distance_quantiles(clean(spark, tables_dir))
 

@@ -30,7 +30,7 @@ def add_months(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
         F.hll_sketch_agg(route, SKETCH_CELLS).alias("routes"),
     )
     write_months(sketches, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(sketches.schema).parquet(path)
 
 
 def quarterly_reach(sketches: DataFrame) -> DataFrame:

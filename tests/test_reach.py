@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from meterwise import jobs
-from meterwise.plans import reach
+from meterwise.plans import busy_routes, reach
 
 
 def exact(trips):
@@ -34,3 +34,9 @@ def test_a_restated_month_replaces_its_own_sketches_only(spark, data_dir, scratc
     reach.add_months(spark, trips.where("month > 6"), f"{scratch}/months")
     table = reach.add_months(spark, restated, f"{scratch}/months")
     assert_close(reach.quarterly_reach(table), exact(trips.where("month <> 3").unionByName(restated)))
+
+
+def test_no_trips(spark, data_dir, scratch):
+    none = jobs.raw_trips(spark, f"{data_dir}/odd").limit(0)
+    assert reach.quarterly_reach(reach.add_months(spark, none, f"{scratch}/reach")).count() == 0
+    assert busy_routes.busiest_routes(busy_routes.add_months(spark, none, f"{scratch}/routes")).count() == 0
