@@ -49,7 +49,7 @@ def stream_corrected_trips(spark: SparkSession, source: str, table_path: str, ch
     def write_batch(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_path}/batch={number}")
 
-    _run(states.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(spark, states.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
     changes = _opened(spark, table_path, T.StructType([*states.schema, BATCH]), "/batch=0")
     columns = [c for c in states.columns if c != "trip_id"]
     return changes.groupBy("trip_id").agg(F.max(F.struct("batch", *columns)).alias("s")).select("trip_id", *(f"s.{c}" for c in columns))
@@ -97,5 +97,5 @@ def stream_trips_once(spark: SparkSession, source: str, out_path: str, checkpoin
         counts.write.mode("overwrite").parquet(f"{repeats_path}/batch={number}")
 
     trips = trip_file_stream(spark, source, max_files_per_trigger, extra=["source_file"])
-    _run(trips.writeStream.foreachBatch(write_batch), checkpoint)
+    _run(spark, trips.writeStream.foreachBatch(write_batch), checkpoint)
     return OnceOutput(table().select(*TRIP_COLUMNS), _opened(spark, repeats_path, counted, "/batch=-1").drop("batch"))

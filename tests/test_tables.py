@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterwise.plans import tables
 from meterwise.sources import trips as sources
 
+from .task_memory import peak_task_memory
 from .trip_rows import GOLDEN, trips_df
 
 SOURCE_NAMES = {
@@ -101,3 +102,9 @@ def test_cleaning_job_quarantines_every_rejected_row(spark, scratch):
     ]
     counts = {(r.month, r.outcome): r.rows for r in out.counts.collect()}
     assert counts[(1, "kept")] == 7 and counts[(2, "kept")] == 1
+
+
+def test_months_are_written_without_sorting_the_trips(spark, scratch):
+    trips = trips_df(spark, GOLDEN)
+    assert peak_task_memory(spark, scratch, lambda: tables.write_months(trips, f"{scratch}/trips")) == 0
+    assert spark.read.parquet(f"{scratch}/trips").count() == len(GOLDEN)
